@@ -7,12 +7,18 @@ distinct labels only, never to every listing row.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Executors need not have this package installed: its task functions travel
+# with the job, pickled by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def fold_label_value(value: str | None) -> str | None:
     """Outer white space trimmed, NFC-normalised and fully case-folded."""

@@ -30,15 +30,16 @@ def get_spark(app_name: str = "staylens", master: str | None = None, conf: dict
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+    """The shared checkpoint folder: ``spark.checkpoint.dir`` when set.
 
-    Jobs that cut lineage or keep streaming progress write below it. It must be a
-    folder every executor can reach (HDFS, S3, a shared mount); the job refuses to
-    guess one.
+    Jobs that cut lineage or keep streaming progress write below it. It must be
+    a folder every executor can reach (HDFS, S3, a shared mount). When the
+    session names none, a ``_checkpoints`` folder in the warehouse (shared
+    storage as well) is used and registered with the SparkContext.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
+        path = posixpath.join(output_root(spark), "_checkpoints")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path
