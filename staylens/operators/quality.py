@@ -6,7 +6,7 @@ runs distributed and returns only the (usually few) violations.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.text import fold_label
@@ -38,21 +38,23 @@ def listing_quality_profile(listings: DataFrame) -> DataFrame:
     return wide.select("n_rows", stack).select("s.column_name", "n_rows", "s.n_null", "s.n_distinct")
 
 
-REVIEW_RULES = [
-    ("zero_reviews_with_date", (F.col("number_of_reviews") == 0) & F.col("last_review").isNotNull()),
-    ("reviews_without_date", (F.col("number_of_reviews") > 0) & F.col("last_review").isNull()),
-    ("zero_reviews_with_rate", (F.col("number_of_reviews") == 0) & F.col("reviews_per_month").isNotNull()),
-    ("reviews_without_rate", (F.col("number_of_reviews") > 0) & F.col("reviews_per_month").isNull()),
-]
+def review_rules() -> list[tuple[str, Column]]:
+    """The four rules linking review count, last review date and review rate."""
+    n = F.col("number_of_reviews")
+    return [
+        ("zero_reviews_with_date", (n == 0) & F.col("last_review").isNotNull()),
+        ("reviews_without_date", (n > 0) & F.col("last_review").isNull()),
+        ("zero_reviews_with_rate", (n == 0) & F.col("reviews_per_month").isNotNull()),
+        ("reviews_without_rate", (n > 0) & F.col("reviews_per_month").isNull()),
+    ]
 
 
 def review_field_consistency(listings: DataFrame) -> DataFrame:
     """Rows breaking each rule that links review count, last review date and rate."""
-    wide = listings.agg(
-        *[F.sum(F.when(cond, 1).otherwise(0)).cast("bigint").alias(name) for name, cond in REVIEW_RULES]
-    )
+    rules = review_rules()
+    wide = listings.agg(*[F.sum(F.when(cond, 1).otherwise(0)).cast("bigint").alias(name) for name, cond in rules])
     stack = F.explode(
-        F.array(*[F.struct(F.lit(name).alias("rule"), F.coalesce(F.col(name), F.lit(0).cast("bigint")).alias("n_rows")) for name, _ in REVIEW_RULES])
+        F.array(*[F.struct(F.lit(name).alias("rule"), F.coalesce(F.col(name), F.lit(0).cast("bigint")).alias("n_rows")) for name, _ in rules])
     ).alias("s")
     return wide.select(stack).select("s.rule", "s.n_rows")
 

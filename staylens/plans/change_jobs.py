@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.operators import accept, changes
+from staylens.plans.listing_jobs import ACCEPTED_LISTINGS_CTE
 from staylens.sources import tables
 
 
@@ -34,3 +35,77 @@ def hot_listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deleted_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.deleted_listings(tables.listings(spark, data_dir), tables.listing_changes(spark, data_dir))
+
+
+# Reference SQL (DuckDB dialect), compared with the jobs above by the tests.
+
+
+
+def _state_sql(change_filter: str) -> str:
+    return ACCEPTED_LISTINGS_CTE + f""",
+ch AS (SELECT DISTINCT * FROM listing_changes WHERE {change_filter}),
+last AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY listing_id ORDER BY changed_at DESC, change_id DESC) AS rn FROM ch)
+  WHERE rn = 1
+)
+SELECT coalesce(a.id, l.listing_id) AS id, a.name, a.host_id, a.host_name, a.neighbourhood_group, a.neighbourhood, a.latitude,
+       a.longitude,
+       CASE WHEN l.op = 'upsert' THEN l.room_type ELSE a.room_type END AS room_type,
+       CASE WHEN l.op = 'upsert' THEN l.price ELSE a.price END AS price,
+       CASE WHEN l.op = 'upsert' THEN l.minimum_nights ELSE a.minimum_nights END AS minimum_nights,
+       CASE WHEN l.op = 'upsert' THEN l.number_of_reviews ELSE a.number_of_reviews END AS number_of_reviews,
+       CASE WHEN l.op = 'upsert' THEN l.last_review ELSE a.last_review END AS last_review,
+       CASE WHEN l.op = 'upsert' THEN l.reviews_per_month ELSE a.reviews_per_month END AS reviews_per_month,
+       a.calculated_host_listings_count,
+       CASE WHEN l.op = 'upsert' THEN l.availability_365 ELSE a.availability_365 END AS availability_365
+FROM accepted a FULL OUTER JOIN last l ON a.id = l.listing_id
+WHERE l.op IS NULL OR l.op <> 'delete'
+"""
+
+
+CHANGE_FEED_UPSERT_SQL = _state_sql("TRUE")
+LISTING_STATE_AS_OF_SQL = _state_sql("changed_at <= TIMESTAMP '2026-07-01 00:00:00'")
+
+PRICE_CHANGE_STATS_SQL = """
+WITH u AS (SELECT DISTINCT * FROM listing_changes WHERE op = 'upsert'),
+o AS (SELECT *, lag(price) OVER w AS prev, row_number() OVER w AS rn FROM u WINDOW w AS (PARTITION BY listing_id ORDER BY changed_at, change_id))
+SELECT listing_id, count(*) AS n_upserts, arg_min({'p': price}, (changed_at, change_id)).p AS first_price,
+       arg_max({'p': price}, (changed_at, change_id)).p AS last_price, min(price) AS min_price, max(price) AS max_price,
+       count(*) FILTER (WHERE rn > 1 AND price IS DISTINCT FROM prev) AS n_price_changes
+FROM o GROUP BY listing_id
+"""
+
+LATE_CHANGES_SQL = """
+WITH c AS (SELECT DISTINCT * FROM listing_changes)
+SELECT CAST(changed_at AS DATE) AS day, count(*) AS n_changes,
+       count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(changed_at) > 3600000000) AS n_late,
+       max(CAST(trunc((epoch_us(received_at) - epoch_us(changed_at)) / 1000000) AS BIGINT)) AS max_delay_seconds
+FROM c GROUP BY ALL
+"""
+
+HOT_LISTING_CHANGES_SQL = """
+WITH c AS (SELECT DISTINCT * FROM listing_changes),
+n AS (SELECT listing_id, count(*) AS n_changes, count(*) FILTER (WHERE op = 'delete') AS n_deletes FROM c GROUP BY listing_id)
+SELECT CAST(row_number() OVER (ORDER BY n_changes DESC, listing_id) AS INTEGER) AS rank, listing_id, n_changes, n_deletes
+FROM n ORDER BY n_changes DESC, listing_id LIMIT 20
+"""
+
+DELETED_LISTINGS_SQL = """
+WITH c AS (SELECT DISTINCT * FROM listing_changes),
+last AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY listing_id ORDER BY changed_at DESC, change_id DESC) AS rn FROM c) WHERE rn = 1)
+SELECT listing_id AS id, changed_at AS deleted_at FROM last
+WHERE op = 'delete' AND listing_id IN (SELECT id FROM listings)
+"""
+
+CHANGE_DEDUP_STREAM_SQL = "SELECT DISTINCT * FROM listing_changes"
+
+DAILY_PRICE_INDEX_SQL = """
+SELECT CAST(changed_at AS DATE) AS day, room_type, count(*) AS n_upserts, avg(price) AS average_price
+FROM (SELECT DISTINCT * FROM listing_changes)
+WHERE op = 'upsert' AND price IS NOT NULL AND room_type IS NOT NULL GROUP BY ALL
+"""
+
+REQUEST_MINUTE_COUNTS_SQL = """
+SELECT date_trunc('minute', requested_at) AS window_start, endpoint, count(*) AS n_requests, count(DISTINCT client_id) AS n_clients
+FROM (SELECT DISTINCT * FROM lookup_requests) GROUP BY ALL
+"""
