@@ -79,49 +79,74 @@ def _cell(x, size: float):
     return F.when(F.abs(x) < _MAX_ABS_COORD, F.floor(x / F.lit(size)).cast("bigint"))
 
 
-def box_sums(points: DataFrame, located: DataFrame, half_width: float = 0.01, cells_per_half_width: int = 4, value_cols: tuple[str, str] = ("sum_price", "n_priced")) -> DataFrame:
+def box_sums(points: DataFrame, located: DataFrame, half_width: float = 0.01, strips_per_half_width: int = 32, value_cols: tuple[str, str] = ("sum_price", "n_priced")) -> DataFrame:
     """For each distinct query point, sum ``value_cols`` of ``located`` points inside its box.
 
     ``points`` has (latitude, longitude); ``located`` has (latitude, longitude)
     and the two value columns. Returns qlat, qlon and the two sums (0 for an
-    empty box). The box is cut along a fine grid of ``half_width /
-    cells_per_half_width`` degrees. Cells strictly between the cells holding the
-    box's edges lie wholly inside it (cell assignment is monotone in the
-    coordinate), so they contribute pre-aggregated cell sums; only the border
-    cells are checked point by point against the exact double bounds. Work per
-    query is a fixed number of cells plus the points of its border cells,
-    however dense the city is inside the box.
+    empty box).
+
+    Latitude is cut into strips of ``half_width / strips_per_half_width``
+    degrees. Strip assignment is monotone in the coordinate, so every strip
+    strictly between the strips holding the box's lower and upper edge lies
+    wholly inside the box in latitude; for those the longitude range is
+    answered by two lookups into running sums along the strip (one window
+    sorted by longitude per strip, the lookups sorted in beside the points). Only
+    the two edge strips are checked point by point, through cells of the same
+    width. Work per query is a fixed number of lookups plus the few points of
+    its two edge strips, not the number of points in the box.
     """
-    size = half_width / cells_per_half_width
+    g = half_width / strips_per_half_width
     s_col, n_col = value_cols
-    q = points.select(F.col("latitude").alias("qlat"), F.col("longitude").alias("qlon"))
+    q = points.select(F.col("latitude").alias("qlat"), F.col("longitude").alias("qlon")).distinct()
     lat_lo, lat_hi = box_bounds("qlat", half_width)
     lon_lo, lon_hi = box_bounds("qlon", half_width)
     probe = (
         q.withColumn("lat_lo", lat_lo).withColumn("lat_hi", lat_hi).withColumn("lon_lo", lon_lo).withColumn("lon_hi", lon_hi)
-        .withColumn("y0", _cell(F.col("lat_lo"), size)).withColumn("y1", _cell(F.col("lat_hi"), size))
-        .withColumn("x0", _cell(F.col("lon_lo"), size)).withColumn("x1", _cell(F.col("lon_hi"), size))
-        .withColumn("cy", F.explode(F.sequence("y0", "y1")))
-        .withColumn("cx", F.explode(F.sequence("x0", "x1")))
-        .withColumn(
-            "inner",
-            (F.col("cy") > F.col("y0")) & (F.col("cy") < F.col("y1")) & (F.col("cx") > F.col("x0")) & (F.col("cx") < F.col("x1")),
-        )
+        .withColumn("y0", _cell(F.col("lat_lo"), g)).withColumn("y1", _cell(F.col("lat_hi"), g))
+        .withColumn("x0", _cell(F.col("lon_lo"), g)).withColumn("x1", _cell(F.col("lon_hi"), g))
+        .where(F.col("y0").isNotNull() & F.col("y1").isNotNull() & F.col("x0").isNotNull() & F.col("x1").isNotNull())
     )
     pts = located.select(
-        F.col("latitude").alias("plat"), F.col("longitude").alias("plon"), s_col, n_col
-    ).withColumn("cy", _cell(F.col("plat"), size)).withColumn("cx", _cell(F.col("plon"), size))
-    cells = pts.groupBy("cy", "cx").agg(F.sum(s_col).alias(s_col), F.sum(n_col).alias(n_col))
-    inner = probe.where("inner").join(cells, ["cy", "cx"]).select("qlat", "qlon", s_col, n_col)
-    border = (
-        probe.where(~F.col("inner"))
-        .join(pts, ["cy", "cx"])
+        F.col("latitude").alias("plat"), F.col("longitude").alias("plon"), F.col(s_col).cast("double").alias("_s"), F.col(n_col).cast("bigint").alias("_n")
+    ).withColumn("y", _cell(F.col("plat"), g)).withColumn("x", _cell(F.col("plon"), g)).where(F.col("y").isNotNull() & F.col("x").isNotNull())
+
+    # Whole strips: running sums along longitude, read at lon_lo (before ties) and lon_hi (after ties).
+    inner = probe.where(F.col("y1") - F.col("y0") >= 2).select(
+        "qlat", "qlon", "lon_lo", "lon_hi", F.explode(F.sequence(F.col("y0") + 1, F.col("y1") - 1)).alias("y")
+    )
+    ends = F.explode(
+        F.array(
+            F.struct(F.col("lon_lo").alias("lon"), F.lit(0).alias("tb"), F.lit(-1.0).alias("sign")),
+            F.struct(F.col("lon_hi").alias("lon"), F.lit(2).alias("tb"), F.lit(1.0).alias("sign")),
+        )
+    ).alias("e")
+    lookups = inner.select("qlat", "qlon", "y", ends).select(
+        "y", "e.lon", "e.tb", "e.sign", "qlat", "qlon", F.lit(0.0).alias("_s"), F.lit(0).cast("bigint").alias("_n")
+    )
+    data = pts.select(
+        "y", F.col("plon").alias("lon"), F.lit(1).alias("tb"), F.lit(None).cast("double").alias("sign"),
+        F.lit(None).cast("double").alias("qlat"), F.lit(None).cast("double").alias("qlon"), "_s", "_n",
+    )
+    w = Window.partitionBy("y").orderBy("lon", "tb").rowsBetween(Window.unboundedPreceding, 0)
+    swept = data.unionByName(lookups).select(
+        "sign", "qlat", "qlon", F.sum("_s").over(w).alias("cs"), F.sum("_n").over(w).alias("cn")
+    )
+    from_strips = swept.where(F.col("sign").isNotNull()).select(
+        "qlat", "qlon", (F.col("sign") * F.col("cs")).alias("_s"), (F.col("sign").cast("bigint") * F.col("cn")).alias("_n")
+    )
+
+    # Edge strips: point checks through cells of the strip height.
+    edge = (
+        probe.select("*", F.explode(F.array_distinct(F.array("y0", "y1"))).alias("y"))
+        .select("*", F.explode(F.sequence("x0", "x1")).alias("x"))
+        .join(pts, ["y", "x"])
         .where(F.col("plat").between(F.col("lat_lo"), F.col("lat_hi")) & F.col("plon").between(F.col("lon_lo"), F.col("lon_hi")))
-        .select("qlat", "qlon", s_col, n_col)
+        .select("qlat", "qlon", "_s", "_n")
     )
-    sums = inner.unionByName(border).groupBy("qlat", "qlon").agg(F.sum(s_col).alias(s_col), F.sum(n_col).alias(n_col))
+    sums = from_strips.unionByName(edge).groupBy("qlat", "qlon").agg(F.sum("_s").alias(s_col), F.sum("_n").alias(n_col))
     return q.join(sums, ["qlat", "qlon"], "left").select(
-        "qlat", "qlon", F.coalesce(s_col, F.lit(0)).alias(s_col), F.coalesce(n_col, F.lit(0)).cast("bigint").alias(n_col)
+        "qlat", "qlon", F.coalesce(s_col, F.lit(0.0)).alias(s_col), F.coalesce(n_col, F.lit(0)).cast("bigint").alias(n_col)
     )
 
 
