@@ -2,34 +2,32 @@
 
 Exact copies of a row count once. An id that still has more than one distinct
 version is a conflict: every version is quarantined and none is chosen. A row
-without a host id is quarantined too. All of this is decided in one shuffle
-keyed by ``id``: per id the aggregate keeps the row count and the smallest and
-largest whole row, so an id is clean exactly when both are equal. Partial
-aggregation collapses repeated copies before the shuffle, so heavily repeated
-ids cost no more than any other.
+without a host id is quarantined too.
+
+Exact copies are removed by a distinct over whole rows, whose partial
+(map-side) aggregation collapses repeated copies before anything is shuffled,
+so an id repeated millions of times costs one row per task. Only the distinct
+versions are then shuffled by ``id`` to count versions per id.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.schema import LABEL_COLUMNS, LISTING_COLUMNS
 
 
-def _versions_by_id(listings: DataFrame) -> DataFrame:
-    row = F.struct(*[F.col(c) for c in LISTING_COLUMNS])
-    return listings.groupBy("id").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.min(row).alias("lo"),
-        F.max(row).alias("hi"),
-    )
+def distinct_versions(listings: DataFrame) -> DataFrame:
+    """Distinct rows of the export with ``n_versions``, the number of distinct rows of their id."""
+    versions = listings.select(*LISTING_COLUMNS).dropDuplicates()
+    return versions.withColumn("n_versions", F.count(F.lit(1)).over(Window.partitionBy("id")))
 
 
 def accepted_listings(listings: DataFrame) -> DataFrame:
     """One row per accepted id with the sixteen export columns, unchanged."""
-    v = _versions_by_id(listings)
-    return v.where((F.col("lo") == F.col("hi")) & F.col("lo.host_id").isNotNull()).select("lo.*")
+    v = distinct_versions(listings)
+    return v.where((F.col("n_versions") == 1) & F.col("host_id").isNotNull()).select(*LISTING_COLUMNS)
 
 
 def quarantined_listings(listings: DataFrame) -> DataFrame:
@@ -38,15 +36,9 @@ def quarantined_listings(listings: DataFrame) -> DataFrame:
     ``conflicting_id``: the id has two or more distinct versions (all are kept
     here, exact copies once); ``null_host_id``: the row has no host id.
     """
-    versions = listings.dropDuplicates()
-    bad_ids = _versions_by_id(listings).where(F.col("lo") != F.col("hi")).select("id")
-    conflicts = versions.join(bad_ids, "id", "left_semi").withColumn("reason", F.lit("conflicting_id"))
-    no_host = (
-        versions.join(bad_ids, "id", "left_anti")
-        .where(F.col("host_id").isNull())
-        .withColumn("reason", F.lit("null_host_id"))
-    )
-    return conflicts.unionByName(no_host)
+    v = distinct_versions(listings)
+    reason = F.when(F.col("n_versions") > 1, F.lit("conflicting_id")).when(F.col("host_id").isNull(), F.lit("null_host_id"))
+    return v.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(*LISTING_COLUMNS, "reason")
 
 
 def listing_fact_rows(listings: DataFrame) -> DataFrame:

@@ -79,7 +79,7 @@ def _cell(x, size: float):
     return F.when(F.abs(x) < _MAX_ABS_COORD, F.floor(x / F.lit(size)).cast("bigint"))
 
 
-def box_sums(points: DataFrame, located: DataFrame, half_width: float = 0.01, strips_per_half_width: int = 32, value_cols: tuple[str, str] = ("sum_price", "n_priced")) -> DataFrame:
+def box_sums(points: DataFrame, located: DataFrame, half_width: float = 0.01, strips_per_half_width: int = 16, value_cols: tuple[str, str] = ("sum_price", "n_priced")) -> DataFrame:
     """For each distinct query point, sum ``value_cols`` of ``located`` points inside its box.
 
     ``points`` has (latitude, longitude); ``located`` has (latitude, longitude)

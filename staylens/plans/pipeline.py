@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staylens.operators import accept, geo, model, reports
 from staylens.schema import LISTING_COLUMNS, LISTING_SCHEMA
-from staylens.session import output_root
+from staylens.session import checkpoint_root, output_root
 from staylens.sources import archives, catalog, csv_io, tables
 
 
@@ -58,8 +58,17 @@ def read_model(spark: SparkSession, root: str) -> model.ListingModel:
 def model_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build, check and write the listing model from the export; rows written per table."""
     root = _out(spark, output_dir, "model")
-    listing_model = model.build_model(tables.listings(spark, data_dir))
-    return _counts(spark, write_model(listing_model, root), "table_name")
+    return _counts(spark, write_model(_model_of(tables.listings(spark, data_dir)), root), "table_name")
+
+
+def _model_of(listings: DataFrame) -> model.ListingModel:
+    """The model over accepted rows materialised once in the shared checkpoint folder.
+
+    Five tables and the checks all read the accepted rows; without this each
+    would recompute the acceptance shuffle.
+    """
+    checkpoint_root(listings.sparkSession)
+    return model.build_model(None, accept.accepted_listings(listings).checkpoint())
 
 
 REPORT_NAMES = ["avg_price", "avg_price_group", "top_listings", "pop_listings"]
@@ -174,7 +183,7 @@ def etl_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -
     written.append(("quarantine", write_parquet(ing.quarantine, posixpath.join(root, "quarantine"))))
     raw = spark.read.parquet(raw_path)
     model_root = posixpath.join(root, "model")
-    written.extend(write_model(model.build_model(raw), model_root))
+    written.extend(write_model(_model_of(raw), model_root))
     fact_rows = model.denormalize(read_model(spark, model_root))
     written.extend(write_reports(build_reports(fact_rows), posixpath.join(root, "reports")))
     cells = geo.heatmap_cells(geo.mean_price_by_point(fact_rows))
