@@ -96,16 +96,3 @@ last AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY listing_id ORD
 SELECT listing_id AS id, changed_at AS deleted_at FROM last
 WHERE op = 'delete' AND listing_id IN (SELECT id FROM listings)
 """
-
-CHANGE_DEDUP_STREAM_SQL = "SELECT DISTINCT * FROM listing_changes"
-
-DAILY_PRICE_INDEX_SQL = """
-SELECT CAST(changed_at AS DATE) AS day, room_type, count(*) AS n_upserts, avg(price) AS average_price
-FROM (SELECT DISTINCT * FROM listing_changes)
-WHERE op = 'upsert' AND price IS NOT NULL AND room_type IS NOT NULL GROUP BY ALL
-"""
-
-REQUEST_MINUTE_COUNTS_SQL = """
-SELECT date_trunc('minute', requested_at) AS window_start, endpoint, count(*) AS n_requests, count(DISTINCT client_id) AS n_clients
-FROM (SELECT DISTINCT * FROM lookup_requests) GROUP BY ALL
-"""

@@ -34,6 +34,9 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, failfast: bool = True) -> DataFrame:
     """Read headered CSV files under ``path`` with ``schema``, binding columns by position."""
-    opts = {k: v for k, v in _CSV_OPTIONS.items() if k not in ("emptyValue", "lineSep")}
-    opts.update({"multiLine": "true", "mode": "FAILFAST" if failfast else "PERMISSIVE", "emptyValue": ""})
+    opts = {k: v for k, v in _CSV_OPTIONS.items() if k not in ("emptyValue", "lineSep", "nullValue")}
+    # The parser yields ``nullValue`` for an unquoted empty field and
+    # ``emptyValue`` for a quoted one; a marker that never occurs in text keeps
+    # the two apart, so null stays null and an empty string stays empty.
+    opts.update({"multiLine": "true", "mode": "FAILFAST" if failfast else "PERMISSIVE", "nullValue": "\u0000", "emptyValue": ""})
     return spark.read.schema(schema).options(**opts).csv(path)
