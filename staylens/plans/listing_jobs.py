@@ -27,6 +27,11 @@ def listing_accept(spark: SparkSession, data_dir: str) -> DataFrame:
     return _accepted(spark, data_dir)
 
 
+def listing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct export rows that acceptance rejects, each with its reason."""
+    return accept.quarantined_listings(tables.listings(spark, data_dir))
+
+
 def dim_host(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.dim_host(_accepted(spark, data_dir))
 
@@ -246,6 +251,13 @@ fact_listing AS (
 """
 
 LISTING_ACCEPT_SQL = ACCEPTED_LISTINGS_CTE + "SELECT * FROM accepted"
+LISTING_QUARANTINE_SQL = """
+WITH versions AS (SELECT DISTINCT * FROM listings),
+per_id AS (SELECT id, count(*) AS n_versions FROM versions GROUP BY id)
+SELECT v.*, CASE WHEN p.n_versions > 1 THEN 'conflicting_id' ELSE 'null_host_id' END AS reason
+FROM versions v JOIN per_id p USING (id)
+WHERE p.n_versions > 1 OR v.host_id IS NULL
+"""
 DIM_HOST_SQL = MODEL_CTE + "SELECT * FROM dim_host"
 DIM_GROUP_SQL = MODEL_CTE + "SELECT * FROM dim_group"
 DIM_NEIGHBOURHOOD_SQL = MODEL_CTE + "SELECT * FROM dim_neighbourhood"
