@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.operators import accept, geo, model, quality, reports
+from staylens.session import materialize
 from staylens.sources import tables
 
 
@@ -19,6 +20,16 @@ def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return accept.listing_fact_rows(tables.listings(spark, data_dir))
 
 
+def _accepted_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted rows stored once in the shared checkpoint folder.
+
+    The fact and its dimensions each read the accepted rows with different
+    projections, so Spark cannot share one exchange between them; storing the
+    rows once keeps the acceptance shuffle to a single run.
+    """
+    return materialize(_accepted(spark, data_dir), "accepted_listings")
+
+
 # Acceptance and model tables
 
 
@@ -41,7 +52,7 @@ def dim_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_neighbourhood(spark: SparkSession, data_dir: str) -> DataFrame:
-    acc = _accepted(spark, data_dir)
+    acc = _accepted_once(spark, data_dir)
     return model.dim_neighbourhood(acc, model.dim_group(acc))
 
 
@@ -50,11 +61,11 @@ def dim_room_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model.build_model(None, _accepted(spark, data_dir)).fact_listing
+    return model.build_model(None, _accepted_once(spark, data_dir)).fact_listing
 
 
 def listing_denormalize(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model.denormalize(model.build_model(None, _accepted(spark, data_dir)))
+    return model.denormalize(model.build_model(None, _accepted_once(spark, data_dir)))
 
 
 # Checks

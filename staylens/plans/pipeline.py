@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staylens.operators import accept, geo, model, reports
 from staylens.schema import LISTING_COLUMNS, LISTING_SCHEMA
-from staylens.session import checkpoint_root, output_root
+from staylens.session import materialize, output_root
 from staylens.sources import archives, catalog, csv_io, tables
 
 
@@ -67,8 +67,7 @@ def _model_of(listings: DataFrame) -> model.ListingModel:
     Five tables and the checks all read the accepted rows; without this each
     would recompute the acceptance shuffle.
     """
-    checkpoint_root(listings.sparkSession)
-    return model.build_model(None, accept.accepted_listings(listings).checkpoint())
+    return model.build_model(None, materialize(accept.accepted_listings(listings), "accepted_listings"))
 
 
 REPORT_NAMES = ["avg_price", "avg_price_group", "top_listings", "pop_listings"]

@@ -49,3 +49,18 @@ def output_root(spark: SparkSession) -> str:
     """Default folder for written outputs: a ``staylens`` folder in the warehouse."""
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
     return posixpath.join(warehouse, "staylens")
+
+
+def materialize(df, name: str):
+    """Write ``df`` once as a Parquet table under the checkpoint folder and read it back.
+
+    Like ``checkpoint()`` this cuts lineage and survives lost executors, and
+    because the result is a file scan Spark knows its size: joins against it
+    are broadcast only when the measured size is under the broadcast threshold.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    path = posixpath.join(checkpoint_root(spark), "tables", f"{name}-{uuid.uuid4().hex[:12]}")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
