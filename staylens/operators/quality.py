@@ -91,10 +91,10 @@ def neighbourhood_name_collisions(fact: DataFrame) -> DataFrame:
     )
 
 
-def label_conformance(accepted: DataFrame, reference: DataFrame) -> DataFrame:
+def label_conformance(accepted: DataFrame, published: DataFrame) -> DataFrame:
     """Label pairs of accepted listings missing from the published list, with their listings."""
     pairs = accepted.groupBy("neighbourhood", "neighbourhood_group").agg(F.count(F.lit(1)).alias("n_listings"))
-    ref = reference.select("neighbourhood", "neighbourhood_group").distinct()
+    ref = published.select("neighbourhood", "neighbourhood_group").distinct()
     # Plain equality: a null label matches nothing.
     return pairs.join(
         ref,
@@ -103,10 +103,10 @@ def label_conformance(accepted: DataFrame, reference: DataFrame) -> DataFrame:
     )
 
 
-def label_canonicalise(accepted: DataFrame, reference: DataFrame) -> DataFrame:
+def label_canonicalise(accepted: DataFrame, published: DataFrame) -> DataFrame:
     """Map raw label pairs to the published spelling, ignoring case, outer blanks and Unicode form.
 
-    The folding UDF runs on distinct pairs and on the small reference list only.
+    The folding UDF runs on distinct pairs and on the small published list only.
     """
     pairs = (
         accepted.where(F.col("neighbourhood").isNotNull() & F.col("neighbourhood_group").isNotNull())
@@ -116,7 +116,7 @@ def label_canonicalise(accepted: DataFrame, reference: DataFrame) -> DataFrame:
         .withColumn("_kg", fold_label("neighbourhood_group"))
     )
     ref = (
-        reference.select(
+        published.select(
             F.col("neighbourhood").alias("canonical_neighbourhood"),
             F.col("neighbourhood_group").alias("canonical_group"),
         )

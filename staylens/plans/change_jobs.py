@@ -37,7 +37,7 @@ def deleted_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.deleted_listings(tables.listings(spark, data_dir), tables.listing_changes(spark, data_dir))
 
 
-# Reference SQL (DuckDB dialect), compared with the jobs above by the tests.
+# Expected-answer SQL (DuckDB dialect), compared with the jobs above by the tests.
 
 
 

@@ -216,7 +216,7 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.approx_price_quantiles(_fact(spark, data_dir))
 
 
-# Reference SQL (DuckDB dialect, tables registered as views under their names).
+# Expected-answer SQL (DuckDB dialect, tables registered as views under their names).
 # Tests run it over the same tables and compare it with the jobs above.
 
 ACCEPTED_LISTINGS_CTE = """
