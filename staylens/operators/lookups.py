@@ -89,12 +89,13 @@ def box_sums(points: DataFrame, located: DataFrame, half_width: float = 0.01, st
     Latitude is cut into strips of ``half_width / strips_per_half_width``
     degrees. Strip assignment is monotone in the coordinate, so every strip
     strictly between the strips holding the box's lower and upper edge lies
-    wholly inside the box in latitude; for those the longitude range is
-    answered by two lookups into running sums along the strip (one window
-    sorted by longitude per strip, the lookups sorted in beside the points). Only
-    the two edge strips are checked point by point, through cells of the same
-    width. Work per query is a fixed number of lookups plus the few points of
-    its two edge strips, not the number of points in the box.
+    wholly inside the box in latitude. Those strips are covered by at most two
+    dyadic blocks (2**level consecutive strips) per level, and each block
+    answers the longitude range with two lookups into running sums along it
+    (one window sorted by longitude per block, the lookups sorted in beside the
+    points). Only the two edge strips are checked point by point, through cells
+    of the strip height. Work per query is a few dozen lookups plus the few
+    points of its two edge strips, not the number of points in the box.
     """
     g = half_width / strips_per_half_width
     s_col, n_col = value_cols
@@ -111,9 +112,26 @@ def box_sums(points: DataFrame, located: DataFrame, half_width: float = 0.01, st
         F.col("latitude").alias("plat"), F.col("longitude").alias("plon"), F.col(s_col).cast("double").alias("_s"), F.col(n_col).cast("bigint").alias("_n")
     ).withColumn("y", _cell(F.col("plat"), g)).withColumn("x", _cell(F.col("plon"), g)).where(F.col("y").isNotNull() & F.col("x").isNotNull())
 
-    # Whole strips: running sums along longitude, read at lon_lo (before ties) and lon_hi (after ties).
-    inner = probe.where(F.col("y1") - F.col("y0") >= 2).select(
-        "qlat", "qlon", "lon_lo", "lon_hi", F.explode(F.sequence(F.col("y0") + 1, F.col("y1") - 1)).alias("y")
+    # Whole strips, grouped into dyadic blocks of 2**level strips: the strip
+    # range [y0 + 1, y1 - 1] splits into at most two blocks per level (the
+    # usual bottom-up segment decomposition). Per block, running sums along
+    # longitude are read at lon_lo (before ties) and lon_hi (after ties).
+    levels = (2 * strips_per_half_width + 2).bit_length() + 1
+    blocks = probe.where(F.col("y1") - F.col("y0") >= 2).select(
+        "qlat", "qlon", "lon_lo", "lon_hi", (F.col("y0") + 1).alias("_l0"), F.col("y1").alias("_r0")
+    )
+    taken = []
+    for level in range(levels):
+        l_, r_ = F.col(f"_l{level}"), F.col(f"_r{level}")
+        take_l = (l_ < r_) & ((l_ % 2) != 0)
+        l_next = F.when(take_l, l_ + 1).otherwise(l_)
+        take_r = (l_next < r_) & ((r_ % 2) != 0)
+        r_next = F.when(take_r, r_ - 1).otherwise(r_)
+        taken.append(F.when(take_l, F.struct(F.lit(level).alias("level"), l_.alias("j"))))
+        taken.append(F.when(take_r, F.struct(F.lit(level).alias("level"), r_next.alias("j"))))
+        blocks = blocks.withColumn(f"_l{level + 1}", F.shiftright(l_next, 1)).withColumn(f"_r{level + 1}", F.shiftright(r_next, 1))
+    inner = blocks.select("qlat", "qlon", "lon_lo", "lon_hi", F.explode(F.array_compact(F.array(*taken))).alias("b")).select(
+        "qlat", "qlon", "lon_lo", "lon_hi", "b.level", "b.j"
     )
     ends = F.explode(
         F.array(
@@ -121,14 +139,16 @@ def box_sums(points: DataFrame, located: DataFrame, half_width: float = 0.01, st
             F.struct(F.col("lon_hi").alias("lon"), F.lit(2).alias("tb"), F.lit(1.0).alias("sign")),
         )
     ).alias("e")
-    lookups = inner.select("qlat", "qlon", "y", ends).select(
-        "y", "e.lon", "e.tb", "e.sign", "qlat", "qlon", F.lit(0.0).alias("_s"), F.lit(0).cast("bigint").alias("_n")
+    lookups = inner.select("qlat", "qlon", "level", "j", ends).select(
+        "level", "j", "e.lon", "e.tb", "e.sign", "qlat", "qlon", F.lit(0.0).alias("_s"), F.lit(0).cast("bigint").alias("_n")
     )
     data = pts.select(
-        "y", F.col("plon").alias("lon"), F.lit(1).alias("tb"), F.lit(None).cast("double").alias("sign"),
-        F.lit(None).cast("double").alias("qlat"), F.lit(None).cast("double").alias("qlon"), "_s", "_n",
+        F.explode(F.sequence(F.lit(0), F.lit(levels - 1))).alias("level"), "y", "plon", "_s", "_n"
+    ).select(
+        "level", F.expr("shiftright(y, level)").alias("j"), F.col("plon").alias("lon"), F.lit(1).alias("tb"),
+        F.lit(None).cast("double").alias("sign"), F.lit(None).cast("double").alias("qlat"), F.lit(None).cast("double").alias("qlon"), "_s", "_n",
     )
-    w = Window.partitionBy("y").orderBy("lon", "tb").rowsBetween(Window.unboundedPreceding, 0)
+    w = Window.partitionBy("level", "j").orderBy("lon", "tb").rowsBetween(Window.unboundedPreceding, 0)
     swept = data.unionByName(lookups).select(
         "sign", "qlat", "qlon", F.sum("_s").over(w).alias("cs"), F.sum("_n").over(w).alias("cn")
     )
