@@ -74,11 +74,3 @@ def box_bounds(x: str | Column, half_width: float = 0.01) -> tuple[Column, Colum
     h = F.lit(float(half_width))
     return x - h, x + h
 
-
-def micros(ts: str | Column) -> Column:
-    """Microseconds since the epoch of a timestamp, with or without time zone.
-
-    Local (time-zone-free) timestamps are read in the session time zone, which
-    the package pins to UTC.
-    """
-    return F.unix_micros(col_(ts).cast("timestamp"))

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staylens.functions.columns import micros
 from staylens.schema import CHANGE_VALUE_COLUMNS, LISTING_COLUMNS
 
 
@@ -80,7 +79,7 @@ def price_change_stats(changes: DataFrame) -> DataFrame:
 
 def late_changes(changes: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
     """Per UTC day of changed_at: changes, late changes and the largest delay in whole seconds."""
-    delay_us = micros("received_at") - micros("changed_at")
+    delay_us = F.timestamp_diff("MICROSECOND", F.col("changed_at"), F.col("received_at"))
     return (
         distinct_changes(changes)
         .withColumn("_delay", delay_us)

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staylens.functions.columns import blank_to_null, box_bounds, micros
+from staylens.functions.columns import blank_to_null, box_bounds
 from staylens.operators.reports import avg_price_cube
 from staylens.schema import ENDPOINT_LABELS, ENDPOINT_POINT
 
@@ -268,29 +268,27 @@ def client_sessions(requests: DataFrame, gap_minutes: int = 30) -> DataFrame:
     across day borders, and the rows themselves are windowed per client-day.
     """
     gap_us = gap_minutes * 60 * 1_000_000
-    req = distinct_requests(requests).select(
-        "client_id", "request_id", "requested_at", F.to_date("requested_at").alias("day"), micros("requested_at").alias("t")
-    )
-    per_day = req.groupBy("client_id", "day").agg(F.max("t").alias("day_last"))
+    ts = F.col("requested_at")
+    req = distinct_requests(requests).select("client_id", "request_id", "requested_at", F.to_date("requested_at").alias("day"))
+    per_day = req.groupBy("client_id", "day").agg(F.max("requested_at").alias("day_last"))
     wd = Window.partitionBy("client_id").orderBy("day")
     per_day = per_day.withColumn("prev_day_last", F.lag("day_last").over(wd))
-    wr = Window.partitionBy("client_id", "day").orderBy("t", "request_id")
+    wr = Window.partitionBy("client_id", "day").orderBy("requested_at", "request_id")
     flagged = (
         req.join(per_day.select("client_id", "day", "prev_day_last"), ["client_id", "day"])
-        .withColumn("prev_t", F.coalesce(F.lag("t").over(wr), F.col("prev_day_last")))
-        .withColumn("is_start", F.col("prev_t").isNull() | ((F.col("t") - F.col("prev_t")) > gap_us))
-        .withColumn("start_in_day", F.max(F.when(F.col("is_start"), F.col("t"))).over(wr.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("prev_t", F.coalesce(F.lag("requested_at").over(wr), F.col("prev_day_last")))
+        .withColumn("is_start", F.col("prev_t").isNull() | (F.timestamp_diff("MICROSECOND", F.col("prev_t"), ts) > gap_us))
+        .withColumn("start_in_day", F.max(F.when(F.col("is_start"), ts)).over(wr.rowsBetween(Window.unboundedPreceding, 0)))
     )
-    day_starts = flagged.groupBy("client_id", "day").agg(F.max(F.when(F.col("is_start"), F.col("t"))).alias("last_start"))
+    day_starts = flagged.groupBy("client_id", "day").agg(F.max(F.when(F.col("is_start"), ts)).alias("last_start"))
     carry = day_starts.withColumn(
         "carry_start", F.last("last_start", ignorenulls=True).over(wd.rowsBetween(Window.unboundedPreceding, -1))
     ).select("client_id", "day", "carry_start")
-    sessions = flagged.join(carry, ["client_id", "day"]).withColumn("session_t", F.coalesce("start_in_day", "carry_start"))
-    return sessions.groupBy("client_id", "session_t").agg(
-        F.min("requested_at").alias("session_start"),
+    sessions = flagged.join(carry, ["client_id", "day"]).withColumn("session_start", F.coalesce("start_in_day", "carry_start"))
+    return sessions.groupBy("client_id", "session_start").agg(
         F.max("requested_at").alias("session_end"),
         F.count(F.lit(1)).alias("n_requests"),
-    ).select("client_id", "session_start", "session_end", "n_requests")
+    )
 
 
 def top_clients(requests: DataFrame, k: int = 10, min_share: float = 0.01) -> DataFrame:
