@@ -74,3 +74,16 @@ def box_bounds(x: str | Column, half_width: float = 0.01) -> tuple[Column, Colum
     h = F.lit(float(half_width))
     return x - h, x + h
 
+
+
+def utc_date(df, column: str) -> Column:
+    """UTC calendar day of a timestamp column, whatever the session time zone.
+
+    Time-zone-free timestamps are taken as UTC wall-clock time; zoned ones are
+    instants, whose day is taken from the epoch seconds.
+    """
+    from pyspark.sql import types as T
+
+    if isinstance(df.schema[column].dataType, T.TimestampNTZType):
+        return F.to_date(F.col(column))
+    return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(column)) / 86400).cast("int"))

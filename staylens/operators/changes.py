@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from staylens.functions.columns import utc_date
 from staylens.schema import CHANGE_VALUE_COLUMNS, LISTING_COLUMNS
 
 
@@ -83,7 +84,7 @@ def late_changes(changes: DataFrame, late_after_seconds: int = 3600) -> DataFram
     return (
         distinct_changes(changes)
         .withColumn("_delay", delay_us)
-        .groupBy(F.to_date("changed_at").alias("day"))
+        .groupBy(utc_date(changes, "changed_at").alias("day"))
         .agg(
             F.count(F.lit(1)).alias("n_changes"),
             F.sum(F.when(F.col("_delay") > late_after_seconds * 1_000_000, 1).otherwise(0)).cast("bigint").alias("n_late"),

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staylens.functions.columns import blank_to_null, box_bounds
+from staylens.functions.columns import blank_to_null, box_bounds, utc_date
 from staylens.operators.reports import avg_price_cube
 from staylens.schema import ENDPOINT_LABELS, ENDPOINT_POINT
 
@@ -232,7 +232,7 @@ def request_log_answers(fact: DataFrame, requests: DataFrame, half_width: float
 def not_found_requests(answers: DataFrame) -> DataFrame:
     """Per UTC day and endpoint: requests, those that found nothing, and their share."""
     return (
-        answers.groupBy(F.to_date("requested_at").alias("day"), "endpoint")
+        answers.groupBy(utc_date(answers, "requested_at").alias("day"), "endpoint")
         .agg(F.count(F.lit(1)).alias("n_requests"), F.sum(F.when(F.col("n_listings") == 0, 1).otherwise(0)).cast("bigint").alias("n_not_found"))
         .withColumn("not_found_share", F.col("n_not_found") / F.col("n_requests"))
     )
@@ -269,7 +269,7 @@ def client_sessions(requests: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """
     gap_us = gap_minutes * 60 * 1_000_000
     ts = F.col("requested_at")
-    req = distinct_requests(requests).select("client_id", "request_id", "requested_at", F.to_date("requested_at").alias("day"))
+    req = distinct_requests(requests).select("client_id", "request_id", "requested_at", utc_date(requests, "requested_at").alias("day"))
     per_day = req.groupBy("client_id", "day").agg(F.max("requested_at").alias("day_last"))
     wd = Window.partitionBy("client_id").orderBy("day")
     per_day = per_day.withColumn("prev_day_last", F.lag("day_last").over(wd))

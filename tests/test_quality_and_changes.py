@@ -58,3 +58,29 @@ def test_late_and_repeated_changes(spark):
     assert state[2].price == 300
     late = {r.day: (r.n_changes, r.n_late, r.max_delay_seconds) for r in changes.late_changes(cdf).collect()}
     assert late[dt.date(2026, 4, 30)] == (1, 1, 49 * 3600)
+
+
+def test_time_results_ignore_session_time_zone(spark):
+    from staylens.operators import lookups
+    from staylens.schema import REQUEST_SCHEMA
+
+    t = dt.datetime(2026, 3, 8, 1, 50)  # a daylight-saving change night in New York
+    m = dt.timedelta(minutes=1)
+    # Made-up request log spanning the clock change.
+    rows = [(i, t + 25 * i * m, "/average-price", None, None, None, None, "c1") for i in range(6)]
+    ch = [(1, 5, "upsert", t, t + 2 * dt.timedelta(hours=1), 10, 1, 1, None, None, 1, "Private room")]
+
+    def answers():
+        sessions = sorted(tuple(r) for r in lookups.client_sessions(spark.createDataFrame(rows, REQUEST_SCHEMA)).collect())
+        late = [tuple(r) for r in changes.late_changes(spark.createDataFrame(ch, CHANGE_SCHEMA)).collect()]
+        return sessions, late
+
+    before = answers()
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        after = answers()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert before == after
+    assert before[1] == [(dt.date(2026, 3, 8), 1, 1, 7200)]
