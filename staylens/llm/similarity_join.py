@@ -89,26 +89,29 @@ def runs_needed(similarity: float, recall: float) -> int:
 def meetings(nodes: DataFrame) -> DataFrame:
     """Where sets (node, sketch) meet: (place, node, size), without places that only one reaches.
 
-    Places of more than SMALL sets split again, DEPTH times at most.
+    Places of more than SMALL sets split again, DEPTH times at most. One that keeps over
+    half of the sets of the place before it doesn't: those are near copies of each other,
+    which no split parts.
     """
 
     def value(at: Column) -> Column:
         return F.substring(F.col("sketch"), at * 4 + 1, F.lit(4))
 
     runs = F.explode(F.sequence(F.lit(0), F.lit(runs_needed(SIMILARITY, RECALL) - 1)))
-    level = nodes.select("node", "sketch", runs.alias("at")).select(F.xxhash64("at", value(F.col("at"))).alias("place"), "node")
+    level = nodes.select("node", "sketch", runs.alias("at")).select(F.xxhash64("at", value(F.col("at"))).alias("place"), "node", F.lit(None).cast("long").alias("before"))
     settled = []
     for depth in range(DEPTH + 1):
         sizes = level.groupBy("place").agg(F.count("*").alias("size")).where("size > 1")
         level = materialize(level.join(sizes, "place"), "meetings")
-        crowded = level.where(F.col("size") > SMALL)
+        splits = (F.col("size") > SMALL) & (F.col("before").isNull() | (2 * F.col("size") < F.col("before")))
+        crowded = level.where(splits)
         if depth == DEPTH or crowded.isEmpty():
             settled.append(level)
             break
-        settled.append(level.where(F.col("size") <= SMALL))
+        settled.append(level.where(~splits))
         branches = F.explode(F.sequence(F.lit(1), F.lit(BRANCHES))).alias("branch")
-        onward = crowded.join(nodes, "node").select("node", "sketch", "place", branches).withColumn("at", F.pmod(F.xxhash64("place", "branch"), F.lit(PLACES)).cast("int"))
-        level = onward.select(F.xxhash64("place", "at", value(F.col("at"))).alias("place"), "node").distinct()
+        onward = crowded.join(nodes, "node").select("node", "sketch", "place", F.col("size").alias("before"), branches).withColumn("at", F.pmod(F.xxhash64("place", "branch"), F.lit(PLACES)).cast("int"))
+        level = onward.select(F.xxhash64("place", "at", value(F.col("at"))).alias("place"), "node", "before")
     found = settled[0]
     for more in settled[1:]:
         found = found.unionByName(more)
