@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from staylens.functions.columns import utc_date
 from staylens.schema import CHANGE_VALUE_COLUMNS, LISTING_COLUMNS
@@ -55,8 +56,10 @@ def current_listings(accepted: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def listings_as_of(accepted: DataFrame, changes: DataFrame, as_of) -> DataFrame:
-    """State of every listing using only changes with changed_at <= as_of."""
-    bound = F.lit(as_of).cast(changes.schema["changed_at"].dataType)
+    """State of every listing using only changes with changed_at <= as_of, a UTC time."""
+    kind = changes.schema["changed_at"].dataType
+    # As text, so that no time zone of this machine or session moves it.
+    bound = F.lit(str(as_of) + ("" if isinstance(kind, T.TimestampNTZType) else "Z")).cast(kind)
     return apply_last_changes(accepted, last_changes(changes.where(F.col("changed_at") <= bound)))
 
 

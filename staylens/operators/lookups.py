@@ -21,7 +21,7 @@ from staylens.functions.columns import blank_to_null, box_bounds, utc_date
 from staylens.operators.reports import avg_price_cube
 from staylens.schema import ENDPOINT_LABELS, ENDPOINT_POINT
 
-# Coordinates beyond this magnitude cannot be placed on the lookup grid.
+# Coordinates beyond this magnitude share the outermost cells of the lookup grid.
 _MAX_ABS_COORD = 1.0e9
 
 
@@ -76,7 +76,7 @@ def answer_label_requests(fact: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def _cell(x, size: float):
-    return F.when(F.abs(x) < _MAX_ABS_COORD, F.floor(x / F.lit(size)).cast("bigint"))
+    return F.floor(F.greatest(F.least(x, F.lit(_MAX_ABS_COORD)), F.lit(-_MAX_ABS_COORD)) / F.lit(size)).cast("bigint")
 
 
 def box_sums(points: DataFrame, located: DataFrame, half_width: float = 0.01, strips_per_half_width: int = 16, value_cols: tuple[str, str] = ("sum_price", "n_priced")) -> DataFrame:

@@ -14,8 +14,11 @@ from __future__ import annotations
 
 import csv
 import io
+import lzma
+import struct
 import sys
 import zipfile
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -66,7 +69,8 @@ _DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
 def _records_of(payload: bytes) -> list[list[str]] | None:
-    """Data records of the first entry, header dropped; None if unreadable."""
+    """Data records of the first entry, header and blank lines dropped; None if unreadable."""
+    csv.field_size_limit(sys.maxsize)  # a field may be as long as the archive
     try:
         with zipfile.ZipFile(io.BytesIO(payload)) as zf:
             entries = zf.infolist()
@@ -74,7 +78,7 @@ def _records_of(payload: bytes) -> list[list[str]] | None:
                 return None
             text = zf.read(entries[0]).decode("utf-8")
         rows = [r for r in csv.reader(io.StringIO(text, newline="")) if r]
-    except (zipfile.BadZipFile, zipfile.LargeZipFile, EOFError, OSError, UnicodeDecodeError, csv.Error, ValueError, RuntimeError, NotImplementedError):
+    except (zipfile.BadZipFile, zipfile.LargeZipFile, EOFError, OSError, UnicodeDecodeError, csv.Error, ValueError, RuntimeError, NotImplementedError, zlib.error, lzma.LZMAError, struct.error):
         return None
     return rows[1:]
 

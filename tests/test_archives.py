@@ -90,3 +90,15 @@ def test_latest_version_and_revisions(landed):
     rev = archives.archive_revisions(ing.accepted).collect()
     assert [(r.archive_path, r.id, r.previous_path) for r in rev] == [("drop/d.zip", 1, "drop/a.zip")]
     assert rev[0].changed_columns == ["name", "price", "number_of_reviews"]
+
+
+def test_broken_compression_and_long_fields(spark):
+    """A byte changed on purpose in compressed data rejects that archive alone; a very long name loads."""
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        zf.writestr("export.csv", HEADER + "\n".join(GOOD * 40) + "\n")
+    whole = buf.getvalue()
+    broken = [whole[:at] + bytes([whole[at] ^ 0xFF]) + whole[at + 1 :] for at in range(45, 245, 10)]
+    long_name = zip_of([("export.csv", HEADER + GOOD[0].replace("Loft", "L" * 200_000) + "\n")])
+    assert all(archives._records_of(payload) is None for payload in broken)
+    assert len(archives._records_of(long_name)) == 1
