@@ -165,7 +165,9 @@ def base_failed() -> Column:
 def anomalies(counts: DataFrame) -> DataFrame:
     """Add ``anomaly`` to rule statistics, by a forest over a bounded sample of those that pass the plain rules."""
     passing = counts.where(~base_failed()).orderBy(F.xxhash64("doc_id"), *COUNTS).limit(TREES * TREE_ROWS).select(*COUNTS)
-    forest = Forest(shares(np.array(passing.collect(), dtype=np.int64).reshape(-1, len(COUNTS))))
+    # Stored first: collected at once, every task would send its own candidates to the driver.
+    sample = materialize(passing, "forest-sample").orderBy(*COUNTS).collect()
+    forest = Forest(shares(np.array(sample, dtype=np.int64).reshape(-1, len(COUNTS))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
