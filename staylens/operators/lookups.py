@@ -24,6 +24,8 @@ from staylens.schema import ENDPOINT_LABELS, ENDPOINT_POINT
 # Coordinates beyond this magnitude share the outermost cells of the lookup grid.
 _MAX_ABS_COORD = 1.0e9
 
+SECTION_HALF_WIDTHS = 8  # length of a running sum along longitude, in half widths of a box
+
 
 def average_price(fact: DataFrame, neighbourhood: str | None = None, room_type: str | None = None) -> DataFrame:
     """Mean price of fact listings matching the optional labels; always one row.
@@ -31,12 +33,16 @@ def average_price(fact: DataFrame, neighbourhood: str | None = None, room_type:
     ``None`` or the empty string means no filter. Given values are compared as
     data (column literals), never pasted into SQL text.
     """
-    df = fact
+    return with_labels(fact, neighbourhood, room_type).agg(F.avg("price").alias("average_price"), F.count("price").alias("n_listings"))
+
+
+def with_labels(df: DataFrame, neighbourhood: str | None = None, room_type: str | None = None) -> DataFrame:
+    """Rows that carry the given labels; ``None`` or the empty string fits all."""
     if neighbourhood:
         df = df.where(F.col("neighbourhood") == F.lit(neighbourhood))
     if room_type:
         df = df.where(F.col("room_type") == F.lit(room_type))
-    return df.agg(F.avg("price").alias("average_price"), F.count("price").alias("n_listings"))
+    return df
 
 
 def within_box(df: DataFrame, latitude: float, longitude: float, half_width: float = 0.01) -> DataFrame:
@@ -93,7 +99,7 @@ def box_sums(points: DataFrame, located: DataFrame, half_width: float = 0.01, st
     dyadic blocks (2**level consecutive strips) per level, and each block
     answers the longitude range with two lookups into running sums along it
     (one window sorted by longitude per block, the lookups sorted in beside the
-    points). Only the two edge strips are checked point by point, through cells
+    points, restarted in every section of a few boxes' width). Only the two edge strips are checked point by point, through cells
     of the strip height. Work per query is a few dozen lookups plus the few
     points of its two edge strips, not the number of points in the box.
     """
@@ -116,12 +122,12 @@ def box_sums(points: DataFrame, located: DataFrame, half_width: float = 0.01, st
     # range [y0 + 1, y1 - 1] splits into at most two blocks per level (the
     # usual bottom-up segment decomposition). Per block, running sums along
     # longitude are read at lon_lo (before ties) and lon_hi (after ties).
-    levels = (2 * strips_per_half_width + 2).bit_length() + 1
+    levels = (2 * strips_per_half_width).bit_length() - 1
     blocks = probe.where(F.col("y1") - F.col("y0") >= 2).select(
         "qlat", "qlon", "lon_lo", "lon_hi", (F.col("y0") + 1).alias("_l0"), F.col("y1").alias("_r0")
     )
     taken = []
-    for level in range(levels):
+    for level in range(levels - 1):
         l_, r_ = F.col(f"_l{level}"), F.col(f"_r{level}")
         take_l = (l_ < r_) & ((l_ % 2) != 0)
         l_next = F.when(take_l, l_ + 1).otherwise(l_)
@@ -130,25 +136,34 @@ def box_sums(points: DataFrame, located: DataFrame, half_width: float = 0.01, st
         taken.append(F.when(take_l, F.struct(F.lit(level).alias("level"), l_.alias("j"))))
         taken.append(F.when(take_r, F.struct(F.lit(level).alias("level"), r_next.alias("j"))))
         blocks = blocks.withColumn(f"_l{level + 1}", F.shiftright(l_next, 1)).withColumn(f"_r{level + 1}", F.shiftright(r_next, 1))
-    inner = blocks.select("qlat", "qlon", "lon_lo", "lon_hi", F.explode(F.array_compact(F.array(*taken))).alias("b")).select(
+    # What is left at the top level, a block or two, is taken whole.
+    top, left, right = levels - 1, F.col(f"_l{levels - 1}"), F.col(f"_r{levels - 1}")
+    rest = F.when(left < right, F.transform(F.sequence(left, right - 1), lambda j: F.struct(F.lit(top).alias("level"), j.alias("j"))))
+    all_taken = F.concat(F.array_compact(F.array(*taken)), F.coalesce(rest, F.array().cast("array<struct<level:int,j:bigint>>")))
+    inner = blocks.select("qlat", "qlon", "lon_lo", "lon_hi", F.explode(all_taken).alias("b")).select(
         "qlat", "qlon", "lon_lo", "lon_hi", "b.level", "b.j"
     )
-    ends = F.explode(
-        F.array(
-            F.struct(F.col("lon_lo").alias("lon"), F.lit(0).alias("tb"), F.lit(-1.0).alias("sign")),
-            F.struct(F.col("lon_hi").alias("lon"), F.lit(2).alias("tb"), F.lit(1.0).alias("sign")),
-        )
-    ).alias("e")
-    lookups = inner.select("qlat", "qlon", "level", "j", ends).select(
-        "level", "j", "e.lon", "e.tb", "e.sign", "qlat", "qlon", F.lit(0.0).alias("_s"), F.lit(0).cast("bigint").alias("_n")
+    # Running sums start anew in each section of longitude, so that no window grows
+    # with the mapped area. A box that ends in a later section than it starts in also
+    # takes the whole sums of the sections from its start up to its end.
+    width = half_width * SECTION_HALF_WIDTHS
+    first, last = _cell(F.col("lon_lo"), width), _cell(F.col("lon_hi"), width)
+
+    def end(section, lon, tie, sign):
+        return F.struct(section.alias("section"), lon.alias("lon"), F.lit(tie).alias("tb"), F.lit(sign).alias("sign"))
+
+    whole = F.when(first < last, F.transform(F.sequence(first, last - 1), lambda section: end(section, F.lit(float("inf")), 2, 1.0)))
+    ends = F.array(end(first, F.col("lon_lo"), 0, -1.0), end(last, F.col("lon_hi"), 2, 1.0))
+    lookups = inner.select("qlat", "qlon", "level", "j", F.explode(F.when(first < last, F.concat(ends, whole)).otherwise(ends)).alias("e")).select(
+        "level", "j", "e.section", "e.lon", "e.tb", "e.sign", "qlat", "qlon", F.lit(0.0).alias("_s"), F.lit(0).cast("bigint").alias("_n")
     )
     data = pts.select(
         F.explode(F.sequence(F.lit(0), F.lit(levels - 1))).alias("level"), "y", "plon", "_s", "_n"
     ).select(
-        "level", F.expr("shiftright(y, level)").alias("j"), F.col("plon").alias("lon"), F.lit(1).alias("tb"),
+        "level", F.expr("shiftright(y, level)").alias("j"), _cell(F.col("plon"), width).alias("section"), F.col("plon").alias("lon"), F.lit(1).alias("tb"),
         F.lit(None).cast("double").alias("sign"), F.lit(None).cast("double").alias("qlat"), F.lit(None).cast("double").alias("qlon"), "_s", "_n",
     )
-    w = Window.partitionBy("level", "j").orderBy("lon", "tb").rowsBetween(Window.unboundedPreceding, 0)
+    w = Window.partitionBy("level", "j", "section").orderBy("lon", "tb").rowsBetween(Window.unboundedPreceding, 0)
     swept = data.unionByName(lookups).select(
         "sign", "qlat", "qlon", F.sum("_s").over(w).alias("cs"), F.sum("_n").over(w).alias("cn")
     )
