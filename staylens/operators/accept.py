@@ -26,8 +26,12 @@ def distinct_versions(listings: DataFrame) -> DataFrame:
 
 def accepted_listings(listings: DataFrame) -> DataFrame:
     """One row per accepted id with the sixteen export columns, unchanged."""
-    v = distinct_versions(listings)
-    return v.where((F.col("n_versions") == 1) & F.col("host_id").isNotNull()).select(*LISTING_COLUMNS)
+    return accepted_versions(distinct_versions(listings))
+
+
+def accepted_versions(versions: DataFrame) -> DataFrame:
+    """The accepted rows among the result of :func:`distinct_versions`."""
+    return versions.where((F.col("n_versions") == 1) & F.col("host_id").isNotNull()).select(*LISTING_COLUMNS)
 
 
 def quarantined_listings(listings: DataFrame) -> DataFrame:
@@ -36,9 +40,13 @@ def quarantined_listings(listings: DataFrame) -> DataFrame:
     ``conflicting_id``: the id has two or more distinct versions (all are kept
     here, exact copies once); ``null_host_id``: the row has no host id.
     """
-    v = distinct_versions(listings)
+    return quarantined_versions(distinct_versions(listings))
+
+
+def quarantined_versions(versions: DataFrame) -> DataFrame:
+    """The rejected rows among the result of :func:`distinct_versions`, with ``reason``."""
     reason = F.when(F.col("n_versions") > 1, F.lit("conflicting_id")).when(F.col("host_id").isNull(), F.lit("null_host_id"))
-    return v.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(*LISTING_COLUMNS, "reason")
+    return versions.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(*LISTING_COLUMNS, "reason")
 
 
 def listing_fact_rows(listings: DataFrame) -> DataFrame:

@@ -3,17 +3,24 @@
 from __future__ import annotations
 
 import datetime as dt
+import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.operators import accept, changes
 from staylens.plans.listing_jobs import ACCEPTED_LISTINGS_CTE
+from staylens.session import output_root
 from staylens.sources import tables
 
 
-def change_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def change_feed_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the whole feed to the export by id and store the result as ``current_listings``; returns the table.
+
+    The table is replaced by what export and feed say, so a rerun changes nothing.
+    """
     acc = accept.accepted_listings(tables.listings(spark, data_dir))
-    return changes.current_listings(acc, tables.listing_changes(spark, data_dir))
+    current = changes.current_listings(acc, tables.listing_changes(spark, data_dir))
+    return tables.store(current, posixpath.join(output_dir or posixpath.join(output_root(spark), "changes"), "current_listings"))
 
 
 def listing_state_as_of(spark: SparkSession, data_dir: str, as_of: dt.datetime = dt.datetime(2026, 7, 1)) -> DataFrame:

@@ -5,10 +5,12 @@ Each job reads the stored tables of ``data_dir`` and returns a lazy DataFrame.
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.operators import accept, geo, model, quality, reports
-from staylens.session import materialize
+from staylens.session import materialize, output_root
 from staylens.sources import tables
 
 
@@ -33,9 +35,11 @@ def _accepted_once(spark: SparkSession, data_dir: str) -> DataFrame:
 # Acceptance and model tables
 
 
-def listing_accept(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted rows of the export (conflicting ids and host-less rows are quarantined)."""
-    return _accepted(spark, data_dir)
+def listing_accept(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Accepted rows of the export; conflicting ids and host-less rows are stored as ``listing_quarantine``."""
+    versions = materialize(accept.distinct_versions(tables.listings(spark, data_dir)), "listing_versions")
+    tables.store(accept.quarantined_versions(versions), posixpath.join(output_dir or output_root(spark), "listing_quarantine"))
+    return accept.accepted_versions(versions)
 
 
 def listing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,12 +175,17 @@ def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return geo.heatmap_cells(geo.mean_price_by_point(_fact(spark, data_dir)))
 
 
+def _cells_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells stored once, for jobs that read them repeatedly."""
+    return materialize(_cells(spark, data_dir), "heatmap_cells")
+
+
 def heatmap_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _cells(spark, data_dir)
+    return _cells(spark, data_dir).orderBy("lat_idx", "lon_idx")
 
 
 def heatmap_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    return geo.heatmap_pivot(_cells(spark, data_dir))
+    return geo.heatmap_pivot(_cells_once(spark, data_dir))
 
 
 def heatmap_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,7 +197,7 @@ def approx_heatmap_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def heatmap_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
-    cells = _cells(spark, data_dir)
+    cells = _cells_once(spark, data_dir)
     return geo.heatmap_intensity(cells, geo.heatmap_bounds(cells))
 
 
@@ -197,11 +206,11 @@ def grid_bin(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def heatmap_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    return geo.heatmap_gap_fill(_cells(spark, data_dir))
+    return geo.heatmap_gap_fill(_cells_once(spark, data_dir))
 
 
 def price_zone_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    return geo.price_zone_components(_cells(spark, data_dir))
+    return geo.price_zone_components(_cells_once(spark, data_dir))
 
 
 def local_price_premium(spark: SparkSession, data_dir: str) -> DataFrame:

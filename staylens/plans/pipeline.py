@@ -8,7 +8,9 @@ input give identical outputs. Checks run before anything is written.
 from __future__ import annotations
 
 import posixpath
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.operators import accept, geo, model, reports
@@ -31,8 +33,7 @@ def _counts(spark: SparkSession, rows: list[tuple[str, int]], name_col: str) ->
 
 def write_parquet(df: DataFrame, path: str) -> int:
     """Replace ``path`` with ``df``; return the row count read back."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path).count()
+    return tables.store(df, path).count()
 
 
 def check_model(listing_model: model.ListingModel) -> None:
@@ -125,10 +126,16 @@ def table_replace(spark: SparkSession, data_dir: str, namespace: str = "staylens
     return catalog.replace_table(acc, namespace, "raw_listings", location)
 
 
-def archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted records of every landed archive with their archive path."""
+def store_ingest(ing: archives.ArchiveIngest, root: str) -> tuple[DataFrame, DataFrame]:
+    """Store accepted records as ``raw_listings`` and rejected ones as ``quarantine``; both as stored."""
+    raw = tables.store(ing.accepted.select("archive_path", *LISTING_COLUMNS), posixpath.join(root, "raw_listings"))
+    return raw, tables.store(ing.quarantine, posixpath.join(root, "quarantine"))
+
+
+def archive_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load every landed archive into the raw listings table, beside a quarantine; returns the table."""
     ing = archives.ingest_archives(tables.listing_archives(spark, data_dir))
-    return ing.accepted.select("archive_path", *LISTING_COLUMNS)
+    return store_ingest(ing, _out(spark, output_dir, "archives"))[0]
 
 
 def archive_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,10 +143,24 @@ def archive_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return archives.ingest_archives(tables.listing_archives(spark, data_dir)).quarantine
 
 
-def archive_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest version of each listing across all landed drops."""
-    ing = archives.ingest_archives(tables.listing_archives(spark, data_dir))
-    return archives.latest_versions(ing.accepted)
+def archive_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge all landed drops by id into the table ``current_listings`` of ``output_dir``; returns the table.
+
+    The latest drop of a listing wins, be it stored or new, so loading a drop
+    again changes nothing. Without ``output_dir`` the table starts empty in a
+    folder of its own.
+    """
+    root = output_dir or posixpath.join(output_root(spark), "archive_upserts", uuid.uuid4().hex[:12])
+    path = posixpath.join(root, "current_listings")
+    latest = archives.latest_versions(archives.ingest_archives(tables.listing_archives(spark, data_dir)).accepted)
+    try:
+        stored = spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return tables.store(latest, path)
+    merged = archives.latest_versions(stored.unionByName(latest))
+    return tables.store(materialize(merged, "current_listings"), path)  # a table can't be replaced while it is read
 
 
 def archive_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,18 +192,15 @@ def etl_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -
     """Landed archives to raw table, quarantine, checked model, four reports and heatmap cells.
 
     Steps run in order and any failure stops the run before later writes. The
-    raw listings table is the latest version of each id across drops. Returns
-    rows written per output.
+    raw listings table holds every accepted record; the model is built from the
+    latest version of each id across drops. Returns rows written per output.
     """
     root = _out(spark, output_dir, "etl")
     ing = archives.ingest_archives(tables.listing_archives(spark, data_dir))
-    written: list[tuple[str, int]] = []
-    raw_path = posixpath.join(root, "raw_listings")
-    written.append(("raw_listings", write_parquet(archives.latest_versions(ing.accepted).select(*LISTING_COLUMNS), raw_path)))
-    written.append(("quarantine", write_parquet(ing.quarantine, posixpath.join(root, "quarantine"))))
-    raw = spark.read.parquet(raw_path)
+    raw, quarantine = store_ingest(ing, root)
+    written = [("raw_listings", raw.count()), ("quarantine", quarantine.count())]
     model_root = posixpath.join(root, "model")
-    written.extend(write_model(_model_of(raw), model_root))
+    written.extend(write_model(_model_of(archives.latest_versions(ing.accepted)), model_root))
     fact_rows = model.denormalize(read_model(spark, model_root))
     written.extend(write_reports(build_reports(fact_rows), posixpath.join(root, "reports")))
     cells = geo.heatmap_cells(geo.mean_price_by_point(fact_rows))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
@@ -34,12 +35,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs that cut lineage or keep streaming progress write below it. It must be
     a folder every executor can reach (HDFS, S3, a shared mount). When the
-    session names none, a ``_checkpoints`` folder in the warehouse (shared
-    storage as well) is used and registered with the SparkContext.
+    session names none, a ``_checkpoints`` folder in the warehouse is used and
+    registered with the SparkContext. On a cluster that folder must not lie on
+    one machine's own disk.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
         path = posixpath.join(output_root(spark), "_checkpoints")
+        if not spark.sparkContext.master.startswith("local") and urlparse(path).scheme in ("", "file"):
+            raise RuntimeError(f"executors can't share {path}: set spark.checkpoint.dir to a folder that all of them reach")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path

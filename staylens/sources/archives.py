@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 
 
 from staylens.schema import LISTING_COLUMNS, LISTING_FIELDS
+from staylens.session import materialize
 
 # Executors need not have this package installed: its task functions travel
 # with the job, pickled by value.
@@ -196,9 +197,10 @@ def ingest_archives(archives: DataFrame) -> ArchiveIngest:
 
     ``accepted``: archive_path, the sixteen typed columns, received_at.
     ``quarantine``: archive_path, record_no, column_name; an unreadable archive
-    has null record_no and column_name.
+    has null record_no and column_name. The typed records are stored once, so
+    that reading both does not open every archive twice.
     """
-    typed = typed_records(archive_records(archives))
+    typed = materialize(typed_records(archive_records(archives)), "archive_records")
     accepted = typed.where(F.col("readable") & F.col("reject_column").isNull()).select(
         "archive_path", *LISTING_COLUMNS, "received_at"
     )

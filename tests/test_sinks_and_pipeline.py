@@ -90,8 +90,9 @@ def test_etl_run_outputs(spark):
         "raw_listings", "quarantine", "dim_host", "dim_group", "dim_neighbourhood", "dim_room_type", "fact_listing",
         "avg_price", "avg_price_group", "top_listings", "pop_listings", "heatmap_cells",
     }
-    assert counts["raw_listings"] > 0 and counts["fact_listing"] <= counts["raw_listings"]
+    accepted = pipeline.archive_ingest(spark, sf, tempfile.mkdtemp(prefix="ingest-", dir="/tmp"))
+    assert counts["raw_listings"] == accepted.count() and counts["fact_listing"] <= counts["raw_listings"]
     again = {r.output_name: r.n_rows for r in pipeline.etl_run(spark, sf, out).collect()}
     assert again == counts
-    raw = spark.read.parquet(os.path.join(out, "raw_listings"))
-    assert raw.groupBy("id").count().where(F.col("count") > 1).count() == 0
+    fact = spark.read.parquet(os.path.join(out, "model", "fact_listing"))
+    assert fact.groupBy("id").count().where(F.col("count") > 1).count() == 0
