@@ -85,7 +85,7 @@ def _cell(x, size: float):
     return F.floor(F.greatest(F.least(x, F.lit(_MAX_ABS_COORD)), F.lit(-_MAX_ABS_COORD)) / F.lit(size)).cast("bigint")
 
 
-def box_sums(points: DataFrame, located: DataFrame, half_width: float = 0.01, strips_per_half_width: int = 16, value_cols: tuple[str, str] = ("sum_price", "n_priced")) -> DataFrame:
+def box_sums(points: DataFrame, located: DataFrame, half_width: float = 0.01, strips_per_half_width: int = 128, value_cols: tuple[str, str] = ("sum_price", "n_priced")) -> DataFrame:
     """For each distinct query point, sum ``value_cols`` of ``located`` points inside its box.
 
     ``points`` has (latitude, longitude); ``located`` has (latitude, longitude)
@@ -111,12 +111,12 @@ def box_sums(points: DataFrame, located: DataFrame, half_width: float = 0.01, st
     probe = (
         q.withColumn("lat_lo", lat_lo).withColumn("lat_hi", lat_hi).withColumn("lon_lo", lon_lo).withColumn("lon_hi", lon_hi)
         .withColumn("y0", _cell(F.col("lat_lo"), g)).withColumn("y1", _cell(F.col("lat_hi"), g))
-        .withColumn("x0", _cell(F.col("lon_lo"), g)).withColumn("x1", _cell(F.col("lon_hi"), g))
+        .withColumn("x0", _cell(F.col("lon_lo"), half_width / 2)).withColumn("x1", _cell(F.col("lon_hi"), half_width / 2))
         .where(F.col("y0").isNotNull() & F.col("y1").isNotNull() & F.col("x0").isNotNull() & F.col("x1").isNotNull())
     )
     pts = located.select(
         F.col("latitude").alias("plat"), F.col("longitude").alias("plon"), F.col(s_col).cast("double").alias("_s"), F.col(n_col).cast("bigint").alias("_n")
-    ).withColumn("y", _cell(F.col("plat"), g)).withColumn("x", _cell(F.col("plon"), g)).where(F.col("y").isNotNull() & F.col("x").isNotNull())
+    ).withColumn("y", _cell(F.col("plat"), g)).withColumn("x", _cell(F.col("plon"), half_width / 2)).where(F.col("y").isNotNull() & F.col("x").isNotNull())
 
     # Whole strips, grouped into dyadic blocks of 2**level strips: the strip
     # range [y0 + 1, y1 - 1] splits into at most two blocks per level (the
@@ -171,7 +171,7 @@ def box_sums(points: DataFrame, located: DataFrame, half_width: float = 0.01, st
         "qlat", "qlon", (F.col("sign") * F.col("cs")).alias("_s"), (F.col("sign").cast("bigint") * F.col("cn")).alias("_n")
     )
 
-    # Edge strips: point checks through cells of the strip height.
+    # Edge strips: point checks through cells of the strip height, a quarter of the box long.
     edge = (
         probe.select("*", F.explode(F.array_distinct(F.array("y0", "y1"))).alias("y"))
         .select("*", F.explode(F.sequence("x0", "x1")).alias("x"))
