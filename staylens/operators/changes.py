@@ -112,3 +112,22 @@ def deleted_listings(listings: DataFrame, changes: DataFrame) -> DataFrame:
     ids = listings.select(F.col("id").alias("listing_id")).distinct()
     last = last_changes(changes).where(F.col("op") == "delete")
     return last.join(ids, "listing_id", "left_semi").select(F.col("listing_id").alias("id"), F.col("changed_at").alias("deleted_at"))
+
+
+def supply_by_month(accepted: DataFrame, openings: DataFrame, changes: DataFrame) -> DataFrame:
+    """Listings that came to market per month and group, how many left since, and the sum so far.
+
+    A listing counts in the UTC month of its earliest opening; null and the start of
+    1970 stand for an unknown time. Listings without a known opening share a row per
+    group with a null month, which enters no sum.
+    """
+    day = utc_date(openings, "opened_at")
+    known = openings.where(F.col("opened_at").isNotNull()).select("listing_id", "opened_at", day.alias("day"))
+    kind = openings.schema["opened_at"].dataType
+    unknown = F.lit("1970-01-01 00:00:00" + ("" if isinstance(kind, T.TimestampNTZType) else "Z")).cast(kind)
+    first = known.where(F.col("opened_at") != unknown).groupBy("listing_id").agg(F.trunc(F.min("day"), "month").alias("opened_month"))
+    removed = last_changes(changes).where(F.col("op") == "delete").select("listing_id", F.lit(1).alias("removed"))
+    listed = accepted.select(F.col("id").alias("listing_id"), "neighbourhood_group").join(first, "listing_id", "left").join(removed, "listing_id", "left")
+    months = listed.groupBy("opened_month", "neighbourhood_group").agg(F.count(F.lit(1)).alias("n_listings"), F.count("removed").alias("n_removed"))
+    so_far = F.sum(F.when(F.col("opened_month").isNotNull(), F.col("n_listings"))).over(Window.partitionBy("neighbourhood_group").orderBy("opened_month"))
+    return months.withColumn("total_listings", F.when(F.col("opened_month").isNotNull(), so_far))

@@ -44,6 +44,12 @@ def deleted_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.deleted_listings(tables.listings(spark, data_dir), tables.listing_changes(spark, data_dir))
 
 
+def new_supply_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New listings per month and neighbourhood group, the supply they add up to, and how many have left."""
+    acc = accept.accepted_listings(tables.listings(spark, data_dir))
+    return changes.supply_by_month(acc, tables.listing_openings(spark, data_dir), tables.listing_changes(spark, data_dir))
+
+
 # Expected-answer SQL (DuckDB dialect), compared with the jobs above by the tests.
 
 
@@ -103,3 +109,18 @@ last AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY listing_id ORD
 SELECT listing_id AS id, changed_at AS deleted_at FROM last
 WHERE op = 'delete' AND listing_id IN (SELECT id FROM listings)
 """
+
+NEW_SUPPLY_BY_MONTH_SQL = ACCEPTED_LISTINGS_CTE + """,
+opened AS (
+  SELECT listing_id, CAST(date_trunc('month', min(opened_at)) AS DATE) AS opened_month FROM listing_openings
+  WHERE epoch_us(opened_at) <> 0 GROUP BY listing_id
+),
+last AS (SELECT listing_id, arg_max(op, (changed_at, change_id)) AS op FROM listing_changes GROUP BY listing_id),
+months AS (
+  SELECT o.opened_month, a.neighbourhood_group, count(*) AS n_listings, count(*) FILTER (WHERE l.op = 'delete') AS n_removed
+  FROM accepted a LEFT JOIN opened o ON o.listing_id = a.id LEFT JOIN last l ON l.listing_id = a.id GROUP BY ALL
+)
+SELECT m.*, (SELECT sum(e.n_listings)::BIGINT FROM months e
+             WHERE e.neighbourhood_group IS NOT DISTINCT FROM m.neighbourhood_group AND e.opened_month <= m.opened_month) AS total_listings
+FROM months m
+"""

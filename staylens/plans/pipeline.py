@@ -143,6 +143,12 @@ def archive_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return archives.ingest_archives(tables.listing_archives(spark, data_dir)).quarantine
 
 
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per archive, how many records were accepted and rejected, and the column that fails most."""
+    landed = tables.listing_archives(spark, data_dir)
+    return archives.summarise_archives(landed, archives.ingest_archives(landed))
+
+
 def archive_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge all landed drops by id into the table ``current_listings`` of ``output_dir``; returns the table.
 

@@ -263,3 +263,27 @@ def archive_revisions(accepted: DataFrame) -> DataFrame:
     )
     changed = F.array_compact(F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"_prev_{c}")), F.lit(c)) for c in others]))
     return prev.where(F.col("previous_path").isNotNull()).select("archive_path", "id", "previous_path", changed.alias("changed_columns"))
+
+
+def summarise_archives(archives: DataFrame, ingest: ArchiveIngest) -> DataFrame:
+    """Per archive: whether it opens, its accepted and rejected records, and the column that fails most.
+
+    Ties between columns go to the earlier one in export order; '*', a wrong
+    number of fields, comes last.
+    """
+    order = F.array_position(F.array(*[F.lit(c) for c in [*LISTING_COLUMNS, "*"]]), F.col("column_name"))
+    accepted = ingest.accepted.groupBy("archive_path").agg(F.count(F.lit(1)).alias("n_accepted"))
+    failing = ingest.quarantine.groupBy("archive_path", "column_name").agg(F.count("record_no").alias("n"))
+    rejected = failing.groupBy("archive_path").agg(
+        F.sum("n").alias("n_rejected"), F.max_by(F.struct("column_name", "n"), F.struct("n", -order)).alias("top"), F.bool_and(F.col("column_name").isNotNull()).alias("opens")
+    )
+    known = archives.select("archive_path", "received_at").dropDuplicates(["archive_path"])
+    return known.join(accepted, "archive_path", "left").join(rejected, "archive_path", "left").select(
+        "archive_path",
+        "received_at",
+        F.coalesce("opens", F.lit(True)).alias("readable"),
+        F.coalesce("n_accepted", F.lit(0)).cast("bigint").alias("n_accepted"),
+        F.coalesce("n_rejected", F.lit(0)).cast("bigint").alias("n_rejected"),
+        F.col("top.column_name").alias("top_failing_column"),
+        F.coalesce("top.n", F.lit(0)).cast("bigint").alias("n_top_failing"),
+    )

@@ -26,6 +26,10 @@ def listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "listing_changes")
 
 
+def listing_openings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "listing_openings")
+
+
 def lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "lookup_requests")
 

@@ -10,7 +10,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["listings", "listing_archives", "listing_changes", "lookup_requests", "neighbourhood_ref"]
+TABLES = ["listings", "listing_archives", "listing_changes", "listing_openings", "lookup_requests", "neighbourhood_ref"]
 
 
 def data_root() -> str:

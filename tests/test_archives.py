@@ -8,7 +8,7 @@ import zipfile
 
 import pytest
 
-from staylens.schema import ARCHIVE_SCHEMA
+from staylens.schema import ARCHIVE_SCHEMA, LISTING_COLUMNS
 from staylens.sources import archives
 
 HEADER = "id,name,host_id,host_name,neighbourhood_group,neighbourhood,latitude,longitude,room_type,price,minimum_nights,number_of_reviews,last_review,reviews_per_month,calculated_host_listings_count,availability_365\n"
@@ -102,3 +102,18 @@ def test_broken_compression_and_long_fields(spark):
     long_name = zip_of([("export.csv", HEADER + GOOD[0].replace("Loft", "L" * 200_000) + "\n")])
     assert all(archives._records_of(payload) is None for payload in broken)
     assert len(archives._records_of(long_name)) == 1
+
+
+def test_summary_counts_every_archive(landed):
+    ing = archives.ingest_archives(landed)
+    rows = {r.archive_path: r for r in archives.summarise_archives(landed, ing).collect()}
+    assert set(rows) == {r.archive_path for r in landed.select("archive_path").collect()}
+    assert sum(r.n_accepted for r in rows.values()) == ing.accepted.count()
+    assert sum(r.n_rejected for r in rows.values()) == ing.quarantine.where("record_no IS NOT NULL").count()
+    assert (rows["drop/a.zip"].n_accepted, rows["drop/a.zip"].n_rejected) == (3, len(BAD))
+    failing = [column for _, column in BAD]
+    order = [*LISTING_COLUMNS, "*"]
+    top = min(set(failing), key=lambda c: (-failing.count(c), order.index(c)))
+    assert (rows["drop/a.zip"].top_failing_column, rows["drop/a.zip"].n_top_failing) == (top, failing.count(top))
+    broken = rows["drop/c.zip"]
+    assert (broken.readable, broken.n_accepted, broken.n_rejected, broken.top_failing_column, broken.n_top_failing) == (False, 0, 0, None, 0)
