@@ -1,7 +1,7 @@
 """Text helpers that Spark's built-in functions lack.
 
 Spark SQL has no Unicode normalisation, and ``lower`` is not full case folding
-(it keeps 'ß'), so label matching uses a vectorised pandas UDF. It is applied to
+(it keeps 'ß'), so these are vectorised pandas UDFs. Label folding is applied to
 distinct labels only, never to every listing row.
 """
 
@@ -31,3 +31,9 @@ def fold_label_value(value: str | None) -> str | None:
 def fold_label(values: pd.Series) -> pd.Series:
     """Vectorised :func:`fold_label_value` over a column of labels."""
     return values.map(fold_label_value, na_action="ignore")
+
+
+@F.pandas_udf(T.StringType())
+def compose(values: pd.Series) -> pd.Series:
+    """NFC form of each text, so that composed and decomposed letters are the same."""
+    return values.map(lambda value: unicodedata.normalize("NFC", value), na_action="ignore")

@@ -131,3 +131,62 @@ def supply_by_month(accepted: DataFrame, openings: DataFrame, changes: DataFrame
     months = listed.groupBy("opened_month", "neighbourhood_group").agg(F.count(F.lit(1)).alias("n_listings"), F.count("removed").alias("n_removed"))
     so_far = F.sum(F.when(F.col("opened_month").isNotNull(), F.col("n_listings"))).over(Window.partitionBy("neighbourhood_group").orderBy("opened_month"))
     return months.withColumn("total_listings", F.when(F.col("opened_month").isNotNull(), so_far))
+
+
+def listing_history(accepted: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every state a listing has been in: the export columns with ``valid_from`` and ``valid_to``.
+
+    The export's row begins a listing's history (``valid_from`` null) and each change
+    continues it; of changes at the same time only the one with the greatest id counts.
+    Changes that alter nothing begin no new period. ``valid_to`` is null while a state lasts.
+    All rows of a listing meet in one window, after a single shuffle by listing.
+    """
+    kept = [c for c in LISTING_COLUMNS if c != "id" and c not in CHANGE_VALUE_COLUMNS]
+    values = F.struct(*CHANGE_VALUE_COLUMNS).alias("values")
+    exported = accepted.select(
+        "id", F.lit(None).cast(changes.schema["changed_at"].dataType).alias("at"), F.lit(True).alias("listed"), values, F.struct(*kept).alias("kept")
+    )
+    last = F.max_by(F.struct("op", *CHANGE_VALUE_COLUMNS), "change_id").alias("c")
+    changed = changes.groupBy("listing_id", "changed_at").agg(last).select("listing_id", "changed_at", "c.*").select(
+        F.col("listing_id").alias("id"), F.col("changed_at").alias("at"), (F.col("op") != "delete").alias("listed"), values,
+        F.lit(None).cast(exported.schema["kept"].dataType).alias("kept"),
+    )
+    by_time = Window.partitionBy("id").orderBy(F.col("at").asc_nulls_first())
+    was_listed = F.coalesce(F.lag("listed").over(by_time), F.lit(False))
+    steps = exported.unionByName(changed).select(
+        "id", "at", "listed", "values", F.first("kept", ignorenulls=True).over(by_time.rowsBetween(Window.unboundedPreceding, 0)).alias("kept"),
+        was_listed.alias("was_listed"), F.lag("values").over(by_time).alias("old_values"),
+    )
+    altered = (F.col("listed") != F.col("was_listed")) | (F.col("listed") & ~F.col("values").eqNullSafe(F.col("old_values")))
+    periods = steps.where(altered).withColumn("valid_to", F.lead("at").over(by_time)).where("listed")
+    columns = [F.col("id") if c == "id" else F.col(f"values.{c}" if c in CHANGE_VALUE_COLUMNS else f"kept.{c}") for c in LISTING_COLUMNS]
+    return periods.select(*columns, F.col("at").alias("valid_from"), "valid_to")
+
+
+def host_price_trend(accepted: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per host and UTC month of the feed: listings at the month's end and their mean price.
+
+    Each period of :func:`listing_history` adds its price in the month it begins and takes
+    it away in the month it ends. Summed per host and month, these steps add up to the
+    state at every month's end, so no listing is repeated for months in which it rests.
+    """
+    months = changes.select(F.trunc(utc_date(changes, "changed_at"), "month").alias("m")).agg(F.sort_array(F.collect_set("m"))).scalar()
+    history = listing_history(accepted, changes).where(F.col("host_id").isNotNull())
+    begun = F.coalesce(F.trunc(utc_date(history, "valid_from"), "month"), F.lit("0001-01-01").cast("date"))
+    ended = F.trunc(utc_date(history, "valid_to"), "month")
+    price = F.coalesce(F.col("price").cast("bigint"), F.lit(0).cast("bigint"))
+    priced = F.col("price").isNotNull().cast("bigint")
+
+    def step(month, sign):
+        return F.struct(month.alias("m"), F.lit(sign).cast("bigint").alias("n"), (priced * sign).alias("priced"), (price * sign).alias("total"))
+
+    steps = history.select("host_id", F.explode(F.array(step(begun, 1), step(ended, -1))).alias("s")).select("host_id", "s.*").where("m IS NOT NULL")
+    by_month = Window.partitionBy("host_id").orderBy("m")
+    sums = steps.groupBy("host_id", "m").agg(*[F.sum(c).alias(c) for c in ("n", "priced", "total")])
+    states = sums.select("host_id", "m", F.lead("m").over(by_month).alias("until"), *[F.sum(c).over(by_month).alias(c) for c in ("n", "priced", "total")])
+    lasting = F.filter("months", lambda m: (m >= F.col("m")) & (F.col("until").isNull() | (m < F.col("until"))))
+    return (
+        states.where("n > 0")
+        .withColumn("months", months)
+        .select("host_id", F.explode(lasting).alias("month"), F.col("n").alias("n_listings"), F.when(F.col("priced") > 0, F.col("total") / F.col("priced")).alias("average_price"))
+    )

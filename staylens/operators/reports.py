@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.functions.columns import popularity_score, scale_between
+from staylens.functions.text import compose
+from staylens.schema import LABEL_COLUMNS
+from staylens.session import materialize
 
 
 def avg_price_by(fact: DataFrame, label: str) -> DataFrame:
@@ -190,3 +193,24 @@ def approx_price_quantiles(fact: DataFrame, accuracy: int = 10000) -> DataFrame:
     return fact.groupBy("neighbourhood").agg(F.count("price").alias("n_prices"), q.alias("q")).select(
         "neighbourhood", "n_prices", F.col("q")[0].cast("double").alias("p50"), F.col("q")[1].cast("double").alias("p90")
     )
+
+
+WORD = r"[\p{L}\p{Nd}][\p{L}\p{Nd}\p{M}]*"
+
+
+def title_word_premium(fact: DataFrame) -> DataFrame:
+    """Per word of listing titles: listings that use it, their mean price and mean relative price.
+
+    A relative price is a price divided by the mean price of the same neighbourhood and
+    room type. Those means are stored first, so that Spark knows how small they are and
+    leaves listings in place when it joins them.
+    """
+    rows = materialize(fact.select("name", *LABEL_COLUMNS, "price"), "titles")
+    usual = materialize(rows.groupBy(*LABEL_COLUMNS).agg(F.avg("price").alias("usual_price")), "usual_prices")
+    comparable = rows.where("name IS NOT NULL AND price IS NOT NULL").join(usual.where("usual_price <> 0"), LABEL_COLUMNS)
+    words = F.array_distinct(F.regexp_extract_all(compose(F.lower("name")), F.lit(WORD), F.lit(0)))
+    return (
+        comparable.select("price", (F.col("price") / F.col("usual_price")).alias("ratio"), F.explode(words).alias("word"))
+        .groupBy("word")
+        .agg(F.count(F.lit(1)).alias("n_listings"), F.avg("price").alias("average_price"), F.avg("ratio").alias("price_ratio"))
+    )

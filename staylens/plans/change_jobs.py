@@ -50,9 +50,20 @@ def new_supply_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.supply_by_month(acc, tables.listing_openings(spark, data_dir), tables.listing_changes(spark, data_dir))
 
 
-# Expected-answer SQL (DuckDB dialect), compared with the jobs above by the tests.
+def listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every past and present state of each listing with the time it held, to read any past day from one table."""
+    acc = accept.accepted_listings(tables.listings(spark, data_dir))
+    return changes.listing_history(acc, tables.listing_changes(spark, data_dir))
 
 
+def host_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean price of each host's listings at the end of every month, to follow how hosts reprice."""
+    acc = accept.accepted_listings(tables.listings(spark, data_dir))
+    return changes.host_price_trend(acc, tables.listing_changes(spark, data_dir))
+
+
+# Expected-answer SQL (DuckDB dialect), compared with the jobs above by the tests.
+
 
 def _state_sql(change_filter: str) -> str:
     return ACCEPTED_LISTINGS_CTE + f""",
@@ -124,3 +135,38 @@ SELECT m.*, (SELECT sum(e.n_listings)::BIGINT FROM months e
              WHERE e.neighbourhood_group IS NOT DISTINCT FROM m.neighbourhood_group AND e.opened_month <= m.opened_month) AS total_listings
 FROM months m
 """
+
+_VALUES = "room_type, price, minimum_nights, number_of_reviews, last_review, reviews_per_month, availability_365"
+
+LISTING_HISTORY_SQL = ACCEPTED_LISTINGS_CTE + f""",
+steps AS (
+  SELECT id, NULL AS since, 'upsert' AS op, {_VALUES} FROM accepted
+  UNION ALL
+  SELECT listing_id, changed_at, op, {_VALUES} FROM listing_changes c
+  WHERE NOT EXISTS (SELECT 1 FROM listing_changes d WHERE d.listing_id = c.listing_id AND d.changed_at = c.changed_at AND d.change_id > c.change_id)
+  GROUP BY ALL
+),
+compared AS (
+  SELECT *, lag(op, 1, 'delete') OVER w AS old_op, row({_VALUES}) AS v, lag(row({_VALUES})) OVER w AS old_v
+  FROM steps WINDOW w AS (PARTITION BY id ORDER BY since NULLS FIRST)
+),
+periods AS (
+  SELECT *, lead(since) OVER (PARTITION BY id ORDER BY since NULLS FIRST) AS valid_to
+  FROM compared WHERE op <> old_op OR (op = 'upsert' AND v IS DISTINCT FROM old_v)
+)
+SELECT p.id, a.name, a.host_id, a.host_name, a.neighbourhood_group, a.neighbourhood, a.latitude, a.longitude, p.room_type, p.price,
+       p.minimum_nights, p.number_of_reviews, p.last_review, p.reviews_per_month, a.calculated_host_listings_count, p.availability_365,
+       p.since AS valid_from, p.valid_to
+FROM periods p LEFT JOIN accepted a ON a.id = p.id WHERE p.op = 'upsert'
+"""
+
+HOST_PRICE_TREND_SQL = ACCEPTED_LISTINGS_CTE + """,
+months AS (SELECT DISTINCT CAST(date_trunc('month', changed_at) AS DATE) AS month FROM listing_changes),
+last AS (
+  SELECT m.month, c.listing_id, arg_max({'op': c.op, 'price': c.price}, (c.changed_at, c.change_id)) AS c
+  FROM months m JOIN listing_changes c ON c.changed_at < m.month + INTERVAL 1 MONTH GROUP BY ALL
+)
+SELECT a.host_id, m.month, count(*) AS n_listings, avg(CASE WHEN l.c IS NULL THEN a.price ELSE l.c.price END) AS average_price
+FROM accepted a CROSS JOIN months m LEFT JOIN last l ON l.listing_id = a.id AND l.month = m.month
+WHERE l.c IS NULL OR l.c.op <> 'delete' GROUP BY ALL
+"""

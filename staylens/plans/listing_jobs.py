@@ -164,6 +164,11 @@ def avg_price_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.avg_price_cube(_fact(spark, data_dir))
 
 
+def title_word_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which words in titles go with higher or lower prices than comparable listings ask."""
+    return reports.title_word_premium(_fact(spark, data_dir))
+
+
 # Heatmap and box queries
 
 
@@ -484,3 +489,14 @@ SELECT id, price, n_nearby, nearby_average_price,
        CASE WHEN nearby_average_price IS NULL OR nearby_average_price = 0 THEN NULL ELSE price / nearby_average_price END AS premium
 FROM near
 """
+
+TITLE_WORD_PREMIUM_SQL = ACCEPTED_LISTINGS_CTE + r""",
+relative AS (
+  SELECT id, name, price, price / nullif(avg(price) OVER (PARTITION BY neighbourhood_group, neighbourhood, room_type), 0) AS ratio FROM fact
+),
+words AS (
+  SELECT price, ratio, unnest(list_distinct(regexp_extract_all(nfc_normalize(lower(name)), '[\p{L}\p{Nd}][\p{L}\p{Nd}\p{M}]*'))) AS word
+  FROM relative WHERE ratio IS NOT NULL
+)
+SELECT word, count(*) AS n_listings, avg(price) AS average_price, avg(ratio) AS price_ratio FROM words GROUP BY word
+"""

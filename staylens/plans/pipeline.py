@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import posixpath
 import uuid
+from dataclasses import replace
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from staylens.operators import accept, geo, model, reports
-from staylens.schema import LISTING_COLUMNS, LISTING_SCHEMA
+from staylens.operators import accept, changes, geo, lookups, model, reports
+from staylens.schema import LABEL_COLUMNS, LISTING_COLUMNS, LISTING_SCHEMA
 from staylens.session import materialize, output_root
 from staylens.sources import archives, catalog, csv_io, tables
 
@@ -47,7 +48,8 @@ def check_model(listing_model: model.ListingModel) -> None:
 def write_model(listing_model: model.ListingModel, root: str) -> list[tuple[str, int]]:
     """Check, then write the five tables under ``root``; (table, rows written) pairs."""
     check_model(listing_model)
-    return [(name, write_parquet(df, posixpath.join(root, name))) for name, df in listing_model.tables().items()]
+    in_order = replace(listing_model, fact_listing=model.clustered(listing_model.fact_listing))
+    return [(name, write_parquet(df, posixpath.join(root, name))) for name, df in in_order.tables().items()]
 
 
 def read_model(spark: SparkSession, root: str) -> model.ListingModel:
@@ -71,6 +73,53 @@ def _model_of(listings: DataFrame) -> model.ListingModel:
     return model.build_model(None, materialize(accept.accepted_listings(listings), "accepted_listings"))
 
 
+def refresh_model(current: DataFrame, root: str) -> DataFrame:
+    """Bring the model stored under ``root`` up to ``current`` listings; returns the stored fact.
+
+    Dimension members keep their ids; room types not seen before join with ids of their
+    own. The new fact is checked before anything stored changes. New room types are
+    stored before the fact that uses them, so a run that stops halfway can be repeated.
+    """
+    spark = current.sparkSession
+    old = read_model(spark, root)
+    current = materialize(current, "current_listings")
+    added = materialize(model.new_room_types(current, old.dim_room_type), "new_room_types")
+    rooms = old.dim_room_type.unionByName(added)
+    fact = materialize(model.fact_listing(current, old.dim_group, old.dim_neighbourhood, rooms), "refreshed_fact")
+    check_model(replace(old, dim_room_type=rooms, fact_listing=fact))
+    missing = current.dropna(subset=LABEL_COLUMNS).count() - fact.count()
+    if missing:
+        raise CheckFailed(f"{missing} listings have a neighbourhood that the stored model lacks")
+    if not added.isEmpty():
+        added.write.mode("append").parquet(posixpath.join(root, "dim_room_type"))
+    return tables.store(model.clustered(fact), posixpath.join(root, "fact_listing"))
+
+
+def _refreshed_model(spark: SparkSession, data_dir: str, output_dir: str | None) -> model.ListingModel:
+    root = output_dir or posixpath.join(output_root(spark), "refreshed_models", uuid.uuid4().hex[:12])
+    accepted = materialize(accept.accepted_listings(tables.listings(spark, data_dir)), "accepted_listings")
+    if tables.stored(spark, posixpath.join(root, "fact_listing")) is None:
+        write_model(model.build_model(None, accepted), root)
+    refresh_model(changes.current_listings(accepted, tables.listing_changes(spark, data_dir)), root)
+    return read_model(spark, root)
+
+
+def model_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the change feed to the stored model in ``output_dir``; returns the fact as stored.
+
+    The model is built from the export first if the folder holds none. Without
+    ``output_dir`` that happens in a folder of its own. A rerun changes nothing.
+    """
+    return _refreshed_model(spark, data_dir, output_dir).fact_listing
+
+
+def stored_model_answers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Answer every logged lookup from the stored model, after bringing it up to date."""
+    fact = model.labelled_fact(_refreshed_model(spark, data_dir, output_dir))
+    answers = lookups.request_log_answers(fact, tables.lookup_requests(spark, data_dir))
+    return answers.select("request_id", "endpoint", "average_price", "n_listings")
+
+
 REPORT_NAMES = ["avg_price", "avg_price_group", "top_listings", "pop_listings"]
 
 
@@ -159,11 +208,8 @@ def archive_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
     root = output_dir or posixpath.join(output_root(spark), "archive_upserts", uuid.uuid4().hex[:12])
     path = posixpath.join(root, "current_listings")
     latest = archives.latest_versions(archives.ingest_archives(tables.listing_archives(spark, data_dir)).accepted)
-    try:
-        stored = spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
+    stored = tables.stored(spark, path)
+    if stored is None:
         return tables.store(latest, path)
     merged = archives.latest_versions(stored.unionByName(latest))
     return tables.store(materialize(merged, "current_listings"), path)  # a table can't be replaced while it is read
@@ -187,7 +233,9 @@ def archive_ingest_strict(spark: SparkSession, data_dir: str, output_dir: str |
     staged = path + "_staging"
     try:
         loaded.write.mode("overwrite").parquet(staged)
-    except Exception as exc:  # the whole load fails on the first bad unit
+    except PySparkException as exc:
+        if "USER_RAISED_EXCEPTION" not in str(exc):  # not about the data: a full disk, a lost cluster
+            raise
         message = str(exc).split("\n")[0][:500]
         return spark.createDataFrame([("failed", 0, message)], "status string, n_rows bigint, error string")
     n = write_parquet(spark.read.parquet(staged), path)

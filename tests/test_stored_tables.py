@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from staylens import session
-from staylens.operators import geo, model
+from staylens.operators import geo, lookups, model
 from staylens.plans import change_jobs, listing_jobs, lookup_jobs, pipeline
 from staylens.sources import tables
 from tests.conftest import assert_same_rows
@@ -104,3 +106,63 @@ def test_cluster_needs_a_shared_checkpoint_folder():
 def test_golden_rows_keep_their_labels(spark):
     built = model.build_model(golden(spark))
     assert model.denormalize(built).count() == built.fact_listing.count()
+
+
+def test_refreshed_model_follows_the_feed_and_keeps_ids(spark, sf0001):
+    out = _folder()
+    pipeline.model_build(spark, sf0001, out)
+    before = {r.room_type: r.room_type_id for r in pipeline.read_model(spark, out).dim_room_type.collect()}
+    first = _rows(pipeline.model_refresh(spark, sf0001, out))
+    stored = pipeline.read_model(spark, out)
+    current = change_jobs.change_feed_upsert(spark, sf0001, _folder()).dropna(subset=["neighbourhood_group", "neighbourhood", "room_type"])
+    assert_same_rows(_rows(model.denormalize(stored).drop("host_name")), _rows(current.drop("host_name")))
+    rooms = {r.room_type: r.room_type_id for r in stored.dim_room_type.collect()}
+    assert before.items() <= rooms.items()
+    assert_same_rows(_rows(pipeline.model_refresh(spark, sf0001, out)), first)
+    assert {r.room_type: r.room_type_id for r in pipeline.read_model(spark, out).dim_room_type.collect()} == rooms
+
+
+def test_new_room_types_are_numbered_on(spark):
+    known = spark.createDataFrame([(1, "b"), (2, "d")], "room_type_id int, room_type string")
+    current = spark.createDataFrame([("e",), (None,), ("a",), ("b",), ("a",)], "room_type string")
+    assert sorted(_rows(model.new_room_types(current, known))) == [(3, "a"), (4, "e"), (5, None)]
+
+
+def test_refresh_that_fails_a_check_changes_nothing(spark):
+    out = _folder()
+    pipeline.write_model(model.build_model(golden(spark)), out)
+    before = _rows(pipeline.read_model(spark, out).fact_listing)
+    moved = golden(spark).withColumn("neighbourhood", F.concat("neighbourhood", F.lit(" East")))
+    with pytest.raises(pipeline.CheckFailed):
+        pipeline.refresh_model(moved, out)
+    assert_same_rows(_rows(pipeline.read_model(spark, out).fact_listing), before)
+
+
+def test_stored_model_answers_equal_those_of_the_export_without_changes(spark, sf0001):
+    folder = _folder()
+    for name in ("listings", "lookup_requests", "listing_changes"):
+        table = tables.read_table(spark, sf0001, name)
+        (table.limit(0) if name == "listing_changes" else table).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    want = lookup_jobs.request_log_answers(spark, folder).select("request_id", "endpoint", "average_price", "n_listings")
+    assert_same_rows(_rows(pipeline.stored_model_answers(spark, folder)), _rows(want))
+
+
+def test_box_filter_reaches_the_stored_fact(spark):
+    out = _folder()
+    pipeline.write_model(model.build_model(golden(spark)), out)
+    near = lookups.within_box(model.labelled_fact(pipeline.read_model(spark, out)), 40.7, -74.0)
+    length = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")  # the plan's text would cut the list of filters short
+    try:
+        plan = near._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", length)
+    assert "GreaterThanOrEqual(latitude,40.69" in plan and "LessThanOrEqual(longitude,-73.99" in plan
+
+
+@pytest.mark.parametrize("as_of", ["2026-02-01", "2026-05-17", "2027-01-01"])
+def test_history_holds_the_state_of_any_day(spark, sf0001, as_of):
+    day = dt.datetime.fromisoformat(as_of)
+    history = change_jobs.listing_history(spark, sf0001)
+    then = history.where(f"coalesce(valid_from <= '{as_of}', true) AND coalesce(valid_to > '{as_of}', true)").drop("valid_from", "valid_to")
+    assert_same_rows(_rows(then), _rows(change_jobs.listing_state_as_of(spark, sf0001, day)))
