@@ -64,12 +64,12 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
     return requests.dropDuplicates(["request_id"])
 
 
-def answer_label_requests(fact: DataFrame, requests: DataFrame) -> DataFrame:
-    """Answer label lookups: requests' columns plus ``average_price`` and ``n_listings``.
+def answer_label_requests(cube: DataFrame, requests: DataFrame) -> DataFrame:
+    """Answer label lookups from the cube of averages: adds ``average_price`` and ``n_listings``.
 
     Empty strings become 'no filter'; any other value must equal a label exactly.
     """
-    cube = avg_price_cube(fact).select(
+    cube = cube.select(
         F.col("neighbourhood").alias("_nb"), F.col("room_type").alias("_rt"), "average_price", "n_listings"
     )
     req = requests.withColumn("_qn", blank_to_null("neighbourhood")).withColumn("_qr", blank_to_null("room_type"))
@@ -194,10 +194,10 @@ def priced_points(fact: DataFrame) -> DataFrame:
     )
 
 
-def answer_point_requests(fact: DataFrame, requests: DataFrame, half_width: float = 0.01) -> DataFrame:
-    """Answer point lookups: requests' columns plus ``average_price`` and ``n_listings``."""
+def answer_point_requests(priced: DataFrame, requests: DataFrame, half_width: float = 0.01) -> DataFrame:
+    """Answer point lookups from :func:`priced_points`: adds ``average_price`` and ``n_listings``."""
     pts = requests.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select("latitude", "longitude").distinct()
-    sums = box_sums(pts, priced_points(fact), half_width)
+    sums = box_sums(pts, priced, half_width)
     ans = sums.select(
         F.col("qlat").alias("latitude"),
         F.col("qlon").alias("longitude"),
@@ -212,24 +212,27 @@ def answer_point_requests(fact: DataFrame, requests: DataFrame, half_width: floa
 def average_price_batch(fact: DataFrame, requests: DataFrame) -> DataFrame:
     """Answer every logged label lookup: request_id, average_price, n_listings."""
     req = distinct_requests(requests.where(F.col("endpoint") == ENDPOINT_LABELS))
-    return answer_label_requests(fact, req).select("request_id", "average_price", "n_listings")
+    return answer_label_requests(avg_price_cube(fact), req).select("request_id", "average_price", "n_listings")
 
 
 def average_price_near_batch(fact: DataFrame, requests: DataFrame, half_width: float = 0.01) -> DataFrame:
     """Answer every logged point lookup: request_id, average_price, n_listings."""
     req = distinct_requests(requests.where(F.col("endpoint") == ENDPOINT_POINT))
-    return answer_point_requests(fact, req, half_width).select("request_id", "average_price", "n_listings")
+    return answer_point_requests(priced_points(fact), req, half_width).select("request_id", "average_price", "n_listings")
 
 
 ANSWER_COLUMNS = ["request_id", "endpoint", "client_id", "requested_at", "average_price", "n_listings", "found"]
 
 
-def answer_requests(fact: DataFrame, requests: DataFrame, half_width: float = 0.01) -> DataFrame:
-    """Answer already de-duplicated requests of both endpoints as the service would."""
+def answer_requests(cube: DataFrame, priced: DataFrame, requests: DataFrame, half_width: float = 0.01) -> DataFrame:
+    """Answer already de-duplicated requests of both endpoints as the service would.
+
+    ``cube`` and ``priced`` are ``avg_price_cube`` and :func:`priced_points` of the fact.
+    """
     cols = ["request_id", "endpoint", "client_id", "requested_at", "neighbourhood", "room_type", "latitude", "longitude"]
     req = requests.select(*cols)
-    lab = answer_label_requests(fact, req.where(F.col("endpoint") == ENDPOINT_LABELS))
-    pt = answer_point_requests(fact, req.where(F.col("endpoint") == ENDPOINT_POINT), half_width)
+    lab = answer_label_requests(cube, req.where(F.col("endpoint") == ENDPOINT_LABELS))
+    pt = answer_point_requests(priced, req.where(F.col("endpoint") == ENDPOINT_POINT), half_width)
     other = (
         req.where(~F.col("endpoint").isin(ENDPOINT_LABELS, ENDPOINT_POINT) | F.col("endpoint").isNull())
         .withColumn("average_price", F.lit(None).cast("double"))
@@ -241,7 +244,7 @@ def answer_requests(fact: DataFrame, requests: DataFrame, half_width: float = 0.
 
 def request_log_answers(fact: DataFrame, requests: DataFrame, half_width: float = 0.01) -> DataFrame:
     """Answer every logged lookup of both endpoints, each request id once."""
-    return answer_requests(fact, distinct_requests(requests), half_width)
+    return answer_requests(avg_price_cube(fact), priced_points(fact), distinct_requests(requests), half_width)
 
 
 def not_found_requests(answers: DataFrame) -> DataFrame:
