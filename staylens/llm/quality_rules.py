@@ -7,6 +7,7 @@ anomaly. How short is too short is read off labelled documents.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,13 +15,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylens.llm.labelled import held_out
 from staylens.llm.ragged import BYTE_VALUES, LEAD, SPACE, U64, Block, SliceHasher, blocks, mix, repeated
 from staylens.session import materialize
 from staylens.sources.tables import read_table
 
 WINDOW = 8
 TREES, TREE_ROWS = 100, 256  # the forest sees at most TREES * TREE_ROWS rows
-LOSS = 0.005  # share of good labelled documents that the threshold may reject
 BINS = 1000
 
 SYMBOLS = np.zeros(256, dtype=bool)
@@ -177,17 +178,27 @@ def anomalies(counts: DataFrame) -> DataFrame:
     return counts.select("doc_id", *COUNTS).mapInArrow(run, counts.select("doc_id", *COUNTS).schema.add("anomaly", "double"))
 
 
-def threshold(scored: DataFrame, labels: DataFrame, loss: float = LOSS) -> float:
-    """The least anomaly above which at most ``loss`` of the good labelled documents lie; 1 without any."""
-    good = labels.where("quality = 1").select("doc_id").distinct()
+def threshold(scored: DataFrame, labels: DataFrame) -> float:
+    """The anomaly that best parts good from bad labelled documents that pass the plain rules.
+
+    It has the least sum of the share of good ones above it and the share of bad ones up to
+    it. The held-out fold has no say. Without bad documents none of the good ones lie above;
+    without good ones it is 1.
+    """
+    known = labels.where(F.col("quality").isNotNull() & ~held_out()).groupBy("doc_id").agg(F.min("quality").alias("quality"))
     level = F.ceil(F.col("anomaly") * BINS).cast("int").alias("level")
-    counts = dict(scored.where(~base_failed()).join(good, "doc_id").groupBy(level).count().collect())  # at most BINS + 1 rows
-    left = loss * sum(counts.values())
-    for step in sorted(counts, reverse=True):
-        left -= counts[step]
-        if left < 0:
-            return step / BINS
-    return 1.0
+    good, bad = F.count_if(F.col("quality") == 1).alias("good"), F.count_if(F.col("quality") != 1).alias("bad")
+    counts = scored.where(~base_failed()).join(known, "doc_id").groupBy(level).agg(good, bad).collect()  # at most BINS + 1 rows
+    all_good, all_bad = sum(r.good for r in counts), sum(r.bad for r in counts)
+    if not all_good:
+        return 1.0
+    best, limit, lost, caught = math.inf, BINS, 0, 0
+    for row in sorted(counts, reverse=True):
+        cost = lost / all_good + (all_bad - caught) / max(1, all_bad)
+        if cost < best:
+            best, limit = cost, row.level
+        lost, caught = lost + row.good, caught + row.bad
+    return limit / BINS
 
 
 def judge(documents: DataFrame, labels: DataFrame) -> DataFrame:
