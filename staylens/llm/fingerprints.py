@@ -2,7 +2,7 @@
 
 A text is cut where a rolling hash of its last seven bytes hits a value that comes
 up once in a block size; each chunk gives one character. Two fingerprints are
-compared by the edits between their signatures at a block size they share.
+compared by the edits between their signatures at the block sizes they share.
 """
 
 from __future__ import annotations
@@ -24,15 +24,18 @@ from staylens.sources.tables import read_table
 WINDOW = 7
 SIGNATURE = 64
 LEAST_BLOCK = 4
+LONG = 0.25  # share of a text that one chunk may hold before smaller blocks are tried
 LETTERS = np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", dtype=np.uint8)
 
 
 def fingerprint(text: str) -> str:
-    """``block size:signature:signature at twice the block size``.
+    """``block size:signature:signature at twice the block size``, and on to larger ones.
 
-    The block size is the smallest power of two, 4 at least, that gives 64 chunks or
-    fewer on average, so texts of one length always share it. The 64th character
-    stands for the rest of the text. An empty text gives ``4::``.
+    The largest but one is the smallest power of two, 4 at least, that gives 64 chunks or
+    fewer on average, so texts of one length always share it. Repeated words and lines have
+    few places to cut: while a signature has fewer than 32 characters, or one chunk holds
+    much of the text, half the block size is added, down to 1, which cuts everywhere.
+    The 64th character stands for the rest of the text. An empty text gives ``4::``.
     """
     data = np.frombuffer(text.encode(), dtype=np.uint8)
     values = BYTE_VALUES[data]
@@ -45,13 +48,25 @@ def fingerprint(text: str) -> str:
         block *= 2
     hasher = SliceHasher(values)
 
-    def signature(size: int) -> str:
+    def signature(size: int) -> tuple[str, bool]:
+        """The signature, and whether it says enough of the text."""
         ends = np.flatnonzero((rolling & U64(size - 1)) == 0)[: SIGNATURE - 1] + 1
         if len(data) and (not len(ends) or ends[-1] < len(data)):
             ends = np.append(ends, len(data))
-        return LETTERS[(hasher(np.append(0, ends[:-1]), ends) >> U64(58)).astype(np.int64)].tobytes().decode() if len(ends) else ""
-
-    return f"{block}:{signature(block)}:{signature(2 * block)}"
+        if not len(ends):
+            return "", True
+        starts = np.append(0, ends[:-1])
+        chunks = (ends - starts)[: SIGNATURE - 1]
+        letters = LETTERS[(hasher(starts, ends) >> U64(58)).astype(np.int64)].tobytes().decode()
+        return letters, 2 * len(ends) >= SIGNATURE and chunks.max() <= LONG * len(data)
+
+    found, enough = signature(block)
+    signatures = [found, signature(2 * block)[0]]
+    while not enough and block > 1:
+        block //= 2
+        found, enough = signature(block)
+        signatures.insert(0, found)
+    return ":".join([str(block), *signatures])
 
 
 def common(a: str, b: str) -> int:
@@ -81,15 +96,23 @@ def similar(a: str, b: str) -> float:
 
 
 def likeness(a: str, b: str) -> float:
-    """Likeness of two fingerprints, 0 to 1. Block sizes more than a factor of two apart can't be compared and give 0."""
+    """Likeness of two fingerprints, 0 to 1: the best at any block size they share, or 0 without one.
+
+    Above the smallest shared size, signatures under eight characters don't count: they
+    agree by chance.
+    """
     if a == b:
         return 1.0
-    (size_a, short_a, long_a), (size_b, short_b, long_b) = a.split(":"), b.split(":")
-    if size_a == size_b:
-        return similar(short_a, short_b)
-    if int(size_a) == 2 * int(size_b):
-        return similar(short_a, long_b)
-    return similar(long_a, short_b) if 2 * int(size_a) == int(size_b) else 0.0
+    signatures_a, signatures_b = by_size(a), by_size(b)
+    shared = sorted(signatures_a.keys() & signatures_b.keys())
+    pairs = [(signatures_a[size], signatures_b[size]) for size in shared]
+    return max((similar(x, y) for i, (x, y) in enumerate(pairs) if i == 0 or min(len(x), len(y)) >= 8), default=0.0)
+
+
+def by_size(fingerprint: str) -> dict[int, str]:
+    """The signatures of a fingerprint by their block size."""
+    block, *signatures = fingerprint.split(":")
+    return {int(block) << i: signature for i, signature in enumerate(signatures)}
 
 
 def edited(text: str, following: str) -> str:
