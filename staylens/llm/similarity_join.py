@@ -239,8 +239,8 @@ def near_copies(documents: DataFrame) -> DataFrame:
     """Class and number of links of every document: (doc_id, class_id, n_links).
 
     Two documents are linked if their sets of five-word runs have a Jaccard similarity of
-    0.8 or more. A class is a connected part; its id is its lowest ``doc_id``. ``n_links``
-    counts linked documents, copies of the text included. Words are separated by blanks,
+    0.8 or more. A class is a connected part; its id is its lowest ``doc_id``, null if none
+    has one. ``n_links`` counts linked documents, copies of the text included. Words are separated by blanks,
     tabs and line breaks. Null and empty texts are copies of each other. Repeated rows count
     as documents.
     """
@@ -253,6 +253,7 @@ def near_copies(documents: DataFrame) -> DataFrame:
     sizes = groups.groupBy("root").agg(F.count("*").alias("size"))
     members = materialize(groups.join(sizes, "root").join(nodes.select("node", "doc_id", "copies"), "node"), "members")
     texts = documents.select("doc_id", "text").join(members.select("doc_id").distinct(), "doc_id")
+    texts = texts.unionByName(documents.where("doc_id is null").select("doc_id", "text"))  # no join finds these by their id
     sets = sets_of(texts).groupBy("node").agg(F.first("runs").alias("runs"))
     tasks = in_blocks(members.select("root", "size", "node", "copies").join(sets, "node"), "root", "size").select("root", "low", "high", "node", "copies", "block", "runs")
     compared = materialize(tasks.mapInArrow(_each_task(similar_sets), "a long, links long, b long"), "links")

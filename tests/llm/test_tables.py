@@ -101,6 +101,14 @@ def test_near_copies_equal_all_pairs(spark, monkeypatch):
     assert {tuple(r) for r in similarity_join.near_copies(table).collect()} == plain_classes(near_rows())
 
 
+def test_near_copies_without_an_id_are_linked(spark):
+    first, other = words(1, 100), words(2, 100)
+    rows = [(1, first), (None, [*first, "more"]), (None, other), (None, [*other, "more"]), (2, words(3, 100))]
+    table = spark.createDataFrame([(i, " ".join(text)) for i, text in rows], "doc_id long, text string")
+    found = sorted(map(tuple, similarity_join.near_copies(table).collect()), key=str)
+    assert found == sorted([(1, 1, 1), (None, 1, 1), (None, None, 1), (None, None, 1), (2, 2, 0)], key=str)
+
+
 def test_one_of_each(spark):
     odd = odd_documents(spark)
     kept = similarity_join.one_of_each(odd)
