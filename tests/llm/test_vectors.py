@@ -62,8 +62,8 @@ def test_clusters_equal_plain_arithmetic(spark, n, scale):
 def test_clusters_of_repeated_rows_and_none(spark):
     rows = [(1, [0.5] * 64, 1)] * 3 + [(None, [0.25] * 64, 1), (2, [1.0] * 63, 1)]
     found = clusters.clustered(spark.createDataFrame(rows, ROWS), clusters=2)
-    # All go to the first of two equal centroids, which moves to the mean of 512, 512, 512 and 256.
-    assert sorted((r.vec_id or 0, r.cluster, r.distance) for r in found.collect()) == [(0, 0, 64 * 192**2), *[(1, 0, 64 * 64**2)] * 3]
+    # At first all are nearest to the first of two equal centroids; once it moves, the copies leave it.
+    assert sorted((r.vec_id or 0, r.cluster, r.distance) for r in found.collect()) == [(0, 0, 0), *[(1, 1, 0)] * 3]
     empty = clusters.clustered(spark.createDataFrame(rows[-1:], ROWS))
     assert empty.columns == found.columns and empty.count() == 0
 
