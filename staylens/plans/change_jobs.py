@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from staylens.operators import accept, changes
 from staylens.plans.listing_jobs import ACCEPTED_LISTINGS_CTE
 from staylens.session import output_root
-from staylens.sources import tables
+from staylens.sources import releases, tables
 
 
 def change_feed_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -20,7 +20,7 @@ def change_feed_upsert(spark: SparkSession, data_dir: str, output_dir: str | Non
     """
     acc = accept.accepted_listings(tables.listings(spark, data_dir))
     current = changes.current_listings(acc, tables.listing_changes(spark, data_dir))
-    return tables.store(current, posixpath.join(output_dir or posixpath.join(output_root(spark), "changes"), "current_listings"))
+    return releases.publish(spark, output_dir or posixpath.join(output_root(spark), "changes"), {"current_listings": current})["current_listings"]
 
 
 def listing_state_as_of(spark: SparkSession, data_dir: str, as_of: dt.datetime = dt.datetime(2026, 7, 1)) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staylens.operators import accept, geo, model, quality, reports
 from staylens.session import materialize, output_root
-from staylens.sources import tables
+from staylens.sources import releases, tables
 
 
 def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def _accepted_once(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_accept(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Accepted rows of the export; conflicting ids and host-less rows are stored as ``listing_quarantine``."""
     versions = materialize(accept.distinct_versions(tables.listings(spark, data_dir)), "listing_versions")
-    tables.store(accept.quarantined_versions(versions), posixpath.join(output_dir or output_root(spark), "listing_quarantine"))
+    releases.publish(spark, output_dir or posixpath.join(output_root(spark), "acceptance"), {"listing_quarantine": accept.quarantined_versions(versions)})
     return accept.accepted_versions(versions)
 
 

@@ -1,8 +1,9 @@
 """Batch pipelines that write outputs: the checked model, the reports, the whole run.
 
 Outputs go under ``output_dir`` (default: a ``staylens`` folder in the Spark
-warehouse). Each output is replaced whole on every run, so reruns with the same
-input give identical outputs. Checks run before anything is written.
+warehouse) as releases: the tables of a run replace those of the last one all at once,
+after every check, so a run that fails or stops leaves the last outputs as they were.
+Reruns with the same input give identical outputs. ``releases.published`` reads a table.
 """
 
 from __future__ import annotations
@@ -16,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staylens.operators import accept, changes, geo, lookups, model, reports
 from staylens.schema import LABEL_COLUMNS, LISTING_COLUMNS, LISTING_SCHEMA
-from staylens.session import materialize, output_root
-from staylens.sources import archives, catalog, csv_io, tables
+from staylens.session import intermediates, materialize, output_root
+from staylens.sources import archives, catalog, csv_io, releases, tables
 
 
 class CheckFailed(RuntimeError):
@@ -32,11 +33,6 @@ def _counts(spark: SparkSession, rows: list[tuple[str, int]], name_col: str) ->
     return spark.createDataFrame(rows, f"{name_col} string, n_rows bigint")
 
 
-def write_parquet(df: DataFrame, path: str) -> int:
-    """Replace ``path`` with ``df``; return the row count read back."""
-    return tables.store(df, path).count()
-
-
 def check_model(listing_model: model.ListingModel) -> None:
     """Raise ``CheckFailed`` if any key is repeated or null or any foreign key dangles."""
     bad = model.model_violations(listing_model).collect()
@@ -45,23 +41,40 @@ def check_model(listing_model: model.ListingModel) -> None:
         raise CheckFailed(f"model checks failed: {detail}")
 
 
-def write_model(listing_model: model.ListingModel, root: str) -> list[tuple[str, int]]:
-    """Check, then write the five tables under ``root``; (table, rows written) pairs."""
+def _write_all(release: releases.Release, named: dict[str, DataFrame]) -> list[tuple[str, int]]:
+    return [(name, release.write(name, df).count()) for name, df in named.items()]
+
+
+def add_model(listing_model: model.ListingModel, release: releases.Release) -> list[tuple[str, int]]:
+    """Check the model, then write its five tables to a release; (table, rows written) pairs."""
     check_model(listing_model)
     in_order = replace(listing_model, fact_listing=model.clustered(listing_model.fact_listing))
-    return [(name, write_parquet(df, posixpath.join(root, name))) for name, df in in_order.tables().items()]
+    return _write_all(release, in_order.tables())
+
+
+def write_model(listing_model: model.ListingModel, root: str) -> list[tuple[str, int]]:
+    """Check the model, then replace the five tables under ``root``; (table, rows written) pairs."""
+    release = releases.Release(listing_model.fact_listing.sparkSession, root)
+    written = add_model(listing_model, release)
+    release.publish()
+    return written
+
+
+def model_in(release: releases.Release) -> model.ListingModel:
+    """The five model tables of a release."""
+    return model.ListingModel(**{name: release.table(name) for name in model.MODEL_KEYS})
 
 
 def read_model(spark: SparkSession, root: str) -> model.ListingModel:
-    """The five model tables written by :func:`write_model`."""
-    t = {n: spark.read.parquet(posixpath.join(root, n)) for n in model.MODEL_KEYS}
-    return model.ListingModel(**t)
+    """The five model tables last written under ``root``."""
+    return model_in(releases.Release(spark, root))
 
 
 def model_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build, check and write the listing model from the export; rows written per table."""
-    root = _out(spark, output_dir, "model")
-    return _counts(spark, write_model(_model_of(tables.listings(spark, data_dir)), root), "table_name")
+    with intermediates(spark):
+        written = write_model(_model_of(tables.listings(spark, data_dir)), _out(spark, output_dir, "model"))
+    return _counts(spark, written, "table_name")
 
 
 def _model_of(listings: DataFrame) -> model.ListingModel:
@@ -77,11 +90,10 @@ def refresh_model(current: DataFrame, root: str) -> DataFrame:
     """Bring the model stored under ``root`` up to ``current`` listings; returns the stored fact.
 
     Dimension members keep their ids; room types not seen before join with ids of their
-    own. The new fact is checked before anything stored changes. New room types are
-    stored before the fact that uses them, so a run that stops halfway can be repeated.
+    own. The new fact is checked before anything stored changes.
     """
-    spark = current.sparkSession
-    old = read_model(spark, root)
+    release = releases.Release(current.sparkSession, root)
+    old = model_in(release)
     current = materialize(current, "current_listings")
     added = materialize(model.new_room_types(current, old.dim_room_type), "new_room_types")
     rooms = old.dim_room_type.unionByName(added)
@@ -91,16 +103,19 @@ def refresh_model(current: DataFrame, root: str) -> DataFrame:
     if missing:
         raise CheckFailed(f"{missing} listings have a neighbourhood that the stored model lacks")
     if not added.isEmpty():
-        added.write.mode("append").parquet(posixpath.join(root, "dim_room_type"))
-    return tables.store(model.clustered(fact), posixpath.join(root, "fact_listing"))
+        release.write("dim_room_type", rooms.coalesce(1))
+    refreshed = release.write("fact_listing", model.clustered(fact))
+    release.publish()
+    return refreshed
 
 
 def _refreshed_model(spark: SparkSession, data_dir: str, output_dir: str | None) -> model.ListingModel:
     root = output_dir or posixpath.join(output_root(spark), "refreshed_models", uuid.uuid4().hex[:12])
-    accepted = materialize(accept.accepted_listings(tables.listings(spark, data_dir)), "accepted_listings")
-    if tables.stored(spark, posixpath.join(root, "fact_listing")) is None:
-        write_model(model.build_model(None, accepted), root)
-    refresh_model(changes.current_listings(accepted, tables.listing_changes(spark, data_dir)), root)
+    with intermediates(spark):
+        accepted = materialize(accept.accepted_listings(tables.listings(spark, data_dir)), "accepted_listings")
+        if releases.published(spark, root, "fact_listing") is None:
+            write_model(model.build_model(None, accepted), root)
+        refresh_model(changes.current_listings(accepted, tables.listing_changes(spark, data_dir)), root)
     return read_model(spark, root)
 
 
@@ -134,24 +149,21 @@ def build_reports(fact_rows: DataFrame) -> dict[str, DataFrame]:
 
 
 def write_reports(named: dict[str, DataFrame], root: str, fmt: str = "parquet") -> list[tuple[str, int]]:
-    """Write each report as its own dataset under ``root`` in Parquet or headered CSV."""
-    out = []
+    """Write each report as its own dataset under ``root``: a release of tables, or a folder of headered CSV each."""
+    if fmt == "parquet":
+        release = releases.Release(next(iter(named.values())).sparkSession, root)
+        written = _write_all(release, named)
+        release.publish()
+        return written
+    if fmt != "csv":
+        raise ValueError(f"unknown report format {fmt!r}")
     for name, df in named.items():
-        path = posixpath.join(root, name)
-        if fmt == "csv":
-            csv_io.write_csv(df.coalesce(1), path)
-            n = csv_io.read_csv(df.sparkSession, path, df.schema).count()
-        elif fmt == "parquet":
-            n = write_parquet(df, path)
-        else:
-            raise ValueError(f"unknown report format {fmt!r}")
-        out.append((name, n))
-    return out
+        csv_io.write_csv(df.coalesce(1), posixpath.join(root, name))
+    return [(name, csv_io.read_csv(df.sparkSession, posixpath.join(root, name), df.schema).count()) for name, df in named.items()]
 
 
 def read_report(spark: SparkSession, root: str, name: str, schema, fmt: str = "parquet") -> DataFrame:
-    path = posixpath.join(root, name)
-    return csv_io.read_csv(spark, path, schema) if fmt == "csv" else spark.read.parquet(path)
+    return csv_io.read_csv(spark, posixpath.join(root, name), schema) if fmt == "csv" else releases.published(spark, root, name)
 
 
 def report_export(spark: SparkSession, data_dir: str, output_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
@@ -175,16 +187,12 @@ def table_replace(spark: SparkSession, data_dir: str, namespace: str = "staylens
     return catalog.replace_table(acc, namespace, "raw_listings", location)
 
 
-def store_ingest(ing: archives.ArchiveIngest, root: str) -> tuple[DataFrame, DataFrame]:
-    """Store accepted records as ``raw_listings`` and rejected ones as ``quarantine``; both as stored."""
-    raw = tables.store(ing.accepted.select("archive_path", *LISTING_COLUMNS), posixpath.join(root, "raw_listings"))
-    return raw, tables.store(ing.quarantine, posixpath.join(root, "quarantine"))
-
-
 def archive_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load every landed archive into the raw listings table, beside a quarantine; returns the table."""
-    ing = archives.ingest_archives(tables.listing_archives(spark, data_dir))
-    return store_ingest(ing, _out(spark, output_dir, "archives"))[0]
+    with intermediates(spark):
+        ing = archives.ingest_archives(tables.listing_archives(spark, data_dir))
+        raw = ing.accepted.select("archive_path", *LISTING_COLUMNS)
+        return releases.publish(spark, _out(spark, output_dir, "archives"), {"raw_listings": raw, "quarantine": ing.quarantine})["raw_listings"]
 
 
 def archive_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,13 +214,11 @@ def archive_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
     folder of its own.
     """
     root = output_dir or posixpath.join(output_root(spark), "archive_upserts", uuid.uuid4().hex[:12])
-    path = posixpath.join(root, "current_listings")
-    latest = archives.latest_versions(archives.ingest_archives(tables.listing_archives(spark, data_dir)).accepted)
-    stored = tables.stored(spark, path)
-    if stored is None:
-        return tables.store(latest, path)
-    merged = archives.latest_versions(stored.unionByName(latest))
-    return tables.store(materialize(merged, "current_listings"), path)  # a table can't be replaced while it is read
+    with intermediates(spark):
+        latest = archives.latest_versions(archives.ingest_archives(tables.listing_archives(spark, data_dir)).accepted)
+        stored = releases.published(spark, root, "current_listings")
+        merged = latest if stored is None else archives.latest_versions(stored.unionByName(latest))
+        return releases.publish(spark, root, {"current_listings": merged})["current_listings"]
 
 
 def archive_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,40 +230,66 @@ def archive_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_ingest_strict(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """All-or-nothing load of every archive into ``raw_listings_strict``.
 
-    Any unreadable archive or bad value fails the load and nothing is written.
+    Any unreadable archive or bad value fails the load, and the last table stays.
     Returns one row: status ('loaded' or 'failed'), n_rows written, and the
     error naming the first bad archive or value.
     """
-    path = _out(spark, output_dir, "raw_listings_strict")
     loaded = archives.load_archives_strict(tables.listing_archives(spark, data_dir))
-    staged = path + "_staging"
     try:
-        loaded.write.mode("overwrite").parquet(staged)
+        n = releases.publish(spark, _out(spark, output_dir, "strict"), {"raw_listings_strict": loaded})["raw_listings_strict"].count()
     except PySparkException as exc:
         if "USER_RAISED_EXCEPTION" not in str(exc):  # not about the data: a full disk, a lost cluster
             raise
-        message = str(exc).split("\n")[0][:500]
-        return spark.createDataFrame([("failed", 0, message)], "status string, n_rows bigint, error string")
-    n = write_parquet(spark.read.parquet(staged), path)
+        return spark.createDataFrame([("failed", 0, str(exc).split("\n")[0][:500])], "status string, n_rows bigint, error string")
     return spark.createDataFrame([("loaded", n, None)], "status string, n_rows bigint, error string")
 
 
+def _add_outputs(accepted: DataFrame, release: releases.Release) -> list[tuple[str, int]]:
+    """Model, reports and heatmap cells of accepted listings, written to a release."""
+    written = add_model(model.build_model(None, materialize(accepted, "accepted_listings")), release)
+    fact_rows = model.denormalize(model_in(release))
+    cells = geo.heatmap_cells(geo.mean_price_by_point(fact_rows))
+    return written + _write_all(release, {**build_reports(fact_rows), "heatmap_cells": cells})
+
+
 def etl_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Landed archives to raw table, quarantine, checked model, four reports and heatmap cells.
 
-    Steps run in order and any failure stops the run before later writes. The
-    raw listings table holds every accepted record; the model is built from the
-    latest version of each id across drops. Returns rows written per output.
+    All outputs change at once, when the last is written; a failed step leaves those of
+    the last run. The raw listings table holds every accepted record; the model is built
+    from the latest version of each id across drops. Returns rows written per output.
     """
-    root = _out(spark, output_dir, "etl")
-    ing = archives.ingest_archives(tables.listing_archives(spark, data_dir))
-    raw, quarantine = store_ingest(ing, root)
-    written = [("raw_listings", raw.count()), ("quarantine", quarantine.count())]
-    model_root = posixpath.join(root, "model")
-    written.extend(write_model(_model_of(archives.latest_versions(ing.accepted)), model_root))
-    fact_rows = model.denormalize(read_model(spark, model_root))
-    written.extend(write_reports(build_reports(fact_rows), posixpath.join(root, "reports")))
-    cells = geo.heatmap_cells(geo.mean_price_by_point(fact_rows))
-    written.append(("heatmap_cells", write_parquet(cells, posixpath.join(root, "heatmap_cells"))))
+    release = releases.Release(spark, _out(spark, output_dir, "etl"))
+    with intermediates(spark):
+        ing = archives.ingest_archives(tables.listing_archives(spark, data_dir))
+        written = _write_all(release, {"raw_listings": ing.accepted.select("archive_path", *LISTING_COLUMNS), "quarantine": ing.quarantine})
+        written += _add_outputs(accept.accepted_listings(archives.latest_versions(ing.accepted)), release)
+        release.publish()
     return _counts(spark, written, "output_name")
 
+
+def load_new_archives(landed: DataFrame, root: str) -> DataFrame:
+    """Load the archives that no earlier run has handled into the outputs under ``root``; returns the labelled fact.
+
+    The outputs are those of :func:`etl_run`, beside ``archives``, the list of handled
+    paths, and ``latest_records``, the records of each listing's latest drop. Only new
+    archives are opened; what they say of a listing counts if their drop is later than the
+    one stored. A listing whose latest drop has differing records is left out. How
+    archives are spread over runs makes no difference, and a run without new ones
+    changes nothing.
+    """
+    spark = landed.sparkSession
+    release = releases.Release(spark, root)
+    with intermediates(spark):
+        new = archives.unopened(landed, release.table("archives"))
+        if release.number and new.select("archive_path").isEmpty():
+            return model.denormalize(model_in(release))
+        ing = archives.ingest_unopened(new)
+        release.write("archives", new.select("archive_path", "received_at"), append=True)
+        release.write("raw_listings", ing.accepted.select("archive_path", *LISTING_COLUMNS), append=True)
+        release.write("quarantine", ing.quarantine, append=True)
+        known = release.table("latest_records")
+        latest = release.write("latest_records", archives.latest_records(ing.accepted if known is None else known.unionByName(ing.accepted)))
+        _add_outputs(accept.accepted_listings(latest), release)
+        release.publish()
+    return model.denormalize(model_in(release))

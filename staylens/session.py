@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import posixpath
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from urllib.parse import urlparse
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on. Time zone UTC makes calendar days and minute
 # windows independent of the machine; AQE re-plans joins and coalesces small
@@ -30,6 +34,13 @@ def get_spark(app_name: str = "staylens", master: str | None = None, conf: dict
     return builder.getOrCreate()
 
 
+def _shared(spark: SparkSession, path: str, setting: str) -> str:
+    """The path, unless it lies on one machine's own disk while the session runs on a cluster."""
+    if not spark.sparkContext.master.startswith("local") and urlparse(path).scheme in ("", "file"):
+        raise RuntimeError(f"executors can't share {path}: {setting}")
+    return path
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder: ``spark.checkpoint.dir`` when set.
 
@@ -41,30 +52,58 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = posixpath.join(output_root(spark), "_checkpoints")
-        if not spark.sparkContext.master.startswith("local") and urlparse(path).scheme in ("", "file"):
-            raise RuntimeError(f"executors can't share {path}: set spark.checkpoint.dir to a folder that all of them reach")
+        path = _shared(spark, posixpath.join(_warehouse(spark), "_checkpoints"), "set spark.checkpoint.dir to a folder that all of them reach")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path
 
 
+def _warehouse(spark: SparkSession) -> str:
+    return posixpath.join(spark.conf.get("spark.sql.warehouse.dir"), "staylens")
+
+
 def output_root(spark: SparkSession) -> str:
-    """Default folder for written outputs: a ``staylens`` folder in the warehouse."""
-    warehouse = spark.conf.get("spark.sql.warehouse.dir")
-    return posixpath.join(warehouse, "staylens")
+    """Default folder for written outputs: a ``staylens`` folder in the warehouse.
+
+    On a cluster the warehouse must not lie on one machine's own disk: every executor
+    would write its part of an output to its own.
+    """
+    return _shared(spark, _warehouse(spark), "name an output folder, or set spark.sql.warehouse.dir to one that all of them reach")
 
 
-def materialize(df, name: str):
+_made: ContextVar[list[str] | None] = ContextVar("made", default=None)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as a Parquet table under the checkpoint folder and read it back.
 
     Like ``checkpoint()`` this cuts lineage and survives lost executors, and
     because the result is a file scan Spark knows its size: joins against it
     are broadcast only when the measured size is under the broadcast threshold.
+    The table stays until the end of the :func:`intermediates` block around it, or for good.
     """
-    import uuid
-
     spark = df.sparkSession
     path = posixpath.join(checkpoint_root(spark), "tables", f"{name}-{uuid.uuid4().hex[:12]}")
+    made = _made.get()
+    if made is not None:
+        made.append(path)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+@contextmanager
+def intermediates(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that :func:`materialize` writes inside the block once it ends.
+
+    For jobs that store their results elsewhere: whatever is to be read later must not
+    depend on these tables.
+    """
+    made: list[str] = []
+    outer = _made.set(made)
+    try:
+        yield
+    finally:
+        _made.reset(outer)
+        for path in made:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

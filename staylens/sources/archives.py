@@ -24,6 +24,7 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark import cloudpickle
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -126,7 +127,7 @@ def _split_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def archive_records(archives: DataFrame) -> DataFrame:
-    """Raw records of every distinct archive path.
+    """Raw records of every archive.
 
     Columns: archive_path, received_at, readable, record_no (1-based among data
     records), n_fields, f0..f15 (raw strings). An archive that cannot be opened
@@ -143,8 +144,32 @@ def archive_records(archives: DataFrame) -> DataFrame:
             *[T.StructField(c, T.StringType()) for c in RAW_COLUMNS],
         ]
     )
-    distinct = archives.select("archive_path", "received_at", "payload").dropDuplicates(["archive_path"])
-    return distinct.mapInArrow(_split_archives, schema)
+    return archives.select("archive_path", "received_at", "payload").mapInArrow(_split_archives, schema)
+
+
+def unopened(archives: DataFrame, handled: DataFrame | None = None) -> DataFrame:
+    """One row for each archive path, without those of ``handled``.
+
+    The bytes of archives stay where they are: a row is chosen by its address, the file
+    it lies in and its number there. Addresses are stored first, either of the rows
+    to read or of those to leave out, whichever are fewer. Archives are shuffled only if even these
+    exceed the size that Spark broadcasts. Archives that don't come straight from files
+    are stored in files first.
+    """
+    columns = ["archive_path", "received_at", "payload"]
+    address = F.struct(F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.row_index").alias("row_index"))
+    try:
+        addressed = archives.select(*columns, address.alias("address"))
+    except AnalysisException:
+        addressed = materialize(archives.select(*columns), "archives").select(*columns, address.alias("address"))
+    first = addressed.groupBy("archive_path").agg(F.min("address").alias("address"))
+    if handled is not None:
+        first = first.join(handled.select("archive_path").distinct(), "archive_path", "left_anti")
+    wanted = materialize(first.select("address"), "archives_to_open")
+    if 2 * wanted.count() <= addressed.count():
+        return addressed.join(wanted, "address", "left_semi").select(*columns)
+    others = materialize(addressed.select("address").join(wanted, "address", "left_anti"), "archives_to_skip")
+    return addressed.join(others, "address", "left_anti").select(*columns)
 
 
 def _unblank(c: Column) -> Column:
@@ -193,13 +218,18 @@ class ArchiveIngest:
 
 
 def ingest_archives(archives: DataFrame) -> ArchiveIngest:
-    """Read every distinct archive; split records into accepted rows and a quarantine.
+    """Read every distinct archive path once; split records into accepted rows and a quarantine.
 
     ``accepted``: archive_path, the sixteen typed columns, received_at.
     ``quarantine``: archive_path, record_no, column_name; an unreadable archive
     has null record_no and column_name. The typed records are stored once, so
     that reading both does not open every archive twice.
     """
+    return ingest_unopened(unopened(archives))
+
+
+def ingest_unopened(archives: DataFrame) -> ArchiveIngest:
+    """As :func:`ingest_archives`, for archives of which each path comes once."""
     typed = materialize(typed_records(archive_records(archives)), "archive_records")
     accepted = typed.where(F.col("readable") & F.col("reject_column").isNull()).select(
         "archive_path", *LISTING_COLUMNS, "received_at"
@@ -220,7 +250,7 @@ def load_archives_strict(archives: DataFrame) -> DataFrame:
     action over all columns (a write, or ``count`` of the full row) before using
     the rows.
     """
-    typed = typed_records(archive_records(archives))
+    typed = typed_records(archive_records(unopened(archives)))
     problem = F.when(~F.col("readable"), F.concat(F.lit("unreadable archive "), F.col("archive_path"))).when(
         F.col("reject_column").isNotNull(),
         F.concat(
@@ -243,6 +273,14 @@ def latest_versions(accepted: DataFrame) -> DataFrame:
     )
 
 
+def latest_records(accepted: DataFrame) -> DataFrame:
+    """All distinct records that the latest drop of each listing id has of it."""
+    records = accepted.select("archive_path", *LISTING_COLUMNS, "received_at").distinct()
+    drop = F.struct("received_at", "archive_path")
+    last = records.groupBy("id").agg(F.max(drop).alias("last"))
+    return records.join(last, "id").where(drop == F.col("last")).select(*records.columns)
+
+
 def archive_revisions(accepted: DataFrame) -> DataFrame:
     """Listings re-exported in later drops, with the export columns that changed.
 

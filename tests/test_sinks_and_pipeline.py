@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from staylens.operators import accept, model
 from staylens.plans import pipeline
 from staylens.schema import LISTING_SCHEMA
-from staylens.sources import catalog, csv_io, jdbc
+from staylens.sources import catalog, csv_io, jdbc, releases
 from tests.conftest import assert_same_rows, data_root
 from tests.fixtures import golden
 
@@ -49,10 +49,10 @@ def test_model_build_is_idempotent(spark):
     sf = os.path.join(data_root(), "sf0.001")
     out = tempfile.mkdtemp(prefix="model-", dir="/tmp")
     first = {r.table_name: r.n_rows for r in pipeline.model_build(spark, sf, out).collect()}
-    snap = _rows(spark.read.parquet(os.path.join(out, "fact_listing")))
+    snap = _rows(releases.published(spark, out, "fact_listing"))
     second = {r.table_name: r.n_rows for r in pipeline.model_build(spark, sf, out).collect()}
     assert first == second
-    assert_same_rows(_rows(spark.read.parquet(os.path.join(out, "fact_listing"))), snap)
+    assert_same_rows(_rows(releases.published(spark, out, "fact_listing")), snap)
 
 
 def test_failed_check_writes_nothing(spark):
@@ -94,5 +94,5 @@ def test_etl_run_outputs(spark):
     assert counts["raw_listings"] == accepted.count() and counts["fact_listing"] <= counts["raw_listings"]
     again = {r.output_name: r.n_rows for r in pipeline.etl_run(spark, sf, out).collect()}
     assert again == counts
-    fact = spark.read.parquet(os.path.join(out, "model", "fact_listing"))
+    fact = releases.published(spark, out, "fact_listing")
     assert fact.groupBy("id").count().where(F.col("count") > 1).count() == 0

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from staylens import session
 from staylens.operators import geo, lookups, model
 from staylens.plans import change_jobs, listing_jobs, lookup_jobs, pipeline
-from staylens.sources import tables
+from staylens.sources import releases, tables
 from tests.conftest import assert_same_rows
 from tests.fixtures import golden
 
@@ -29,8 +29,8 @@ def _folder() -> str:
 def test_ingest_stores_records_and_quarantine(spark, sf0001):
     out = _folder()
     got = _rows(pipeline.archive_ingest(spark, sf0001, out))
-    assert_same_rows(_rows(spark.read.parquet(os.path.join(out, "raw_listings"))), got)
-    assert_same_rows(_rows(spark.read.parquet(os.path.join(out, "quarantine"))), _rows(pipeline.archive_quarantine(spark, sf0001)))
+    assert_same_rows(_rows(releases.published(spark, out, "raw_listings")), got)
+    assert_same_rows(_rows(releases.published(spark, out, "quarantine")), _rows(pipeline.archive_quarantine(spark, sf0001)))
 
 
 @pytest.mark.parametrize("job", [pipeline.archive_upsert, change_jobs.change_feed_upsert])
@@ -39,7 +39,7 @@ def test_upserts_keep_a_table_that_a_rerun_leaves_alone(spark, sf0001, job):
     first = _rows(job(spark, sf0001, out))
     assert first
     job(spark, sf0001, out)
-    assert_same_rows(_rows(spark.read.parquet(os.path.join(out, "current_listings"))), first)
+    assert_same_rows(_rows(releases.published(spark, out, "current_listings")), first)
 
 
 def test_archives_merge_into_the_stored_table(spark, sf0001):
@@ -57,7 +57,7 @@ def test_archives_merge_into_the_stored_table(spark, sf0001):
 def test_acceptance_stores_what_it_rejects(spark, sf0001):
     out = _folder()
     listing_jobs.listing_accept(spark, sf0001, out)
-    stored = spark.read.parquet(os.path.join(out, "listing_quarantine"))
+    stored = releases.published(spark, out, "listing_quarantine")
     assert_same_rows(_rows(stored), _rows(listing_jobs.listing_quarantine(spark, sf0001)))
 
 
