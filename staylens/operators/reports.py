@@ -94,6 +94,56 @@ def top_popular_listings(fact: DataFrame, k: int = 3) -> DataFrame:
     ).orderBy("neighbourhood_group", "rank")
 
 
+REPORTED = ["neighbourhood_group", "neighbourhood"]  # the smallest areas that reports tell apart
+
+
+def price_sums(fact: DataFrame) -> DataFrame:
+    """Sum and number of prices per area; sums of several areas give the averages of both reports."""
+    return fact.groupBy(*REPORTED).agg(F.sum(F.col("price").cast("bigint")).alias("total"), F.count("price").alias("n_prices"))
+
+
+def averages_of_sums(sums: DataFrame, label: str) -> DataFrame:
+    """:func:`avg_price_by`, from :func:`price_sums`."""
+    return (
+        sums.groupBy(label)
+        .agg((F.sum("total") / F.nullif(F.sum("n_prices"), F.lit(0))).alias("average_price"))
+        .orderBy(F.col("average_price").asc_nulls_last(), F.col(label).asc())
+    )
+
+
+def leading_listings(fact: DataFrame, k: int = 3) -> DataFrame:
+    """The rows of each area that top lists and the scale of popularity can depend on.
+
+    The top lists over these rows equal those over all, whichever areas are put together.
+    """
+    scored = fact.withColumn("_score", popularity_score()).withColumn("_low", -F.col("_score"))
+    parts = [
+        top_k_within(scored, [*REPORTED, "room_type"], "price", k),
+        top_k_within(scored, REPORTED, "_score", k),
+        top_k_within(scored, REPORTED, "_low", 1),
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2]).select(*fact.columns).dropDuplicates(["id"])
+
+
+def report_lines(named: dict[str, DataFrame]) -> DataFrame:
+    """The four reports as one table: report, its labels, rank, id and value, null where a report has none."""
+    by_price = Window.partitionBy("neighbourhood_group", "room_type").orderBy(F.desc("price"), "id")
+    values = {
+        "avg_price": {"value": "average_price"},
+        "avg_price_group": {"value": "average_price"},
+        "top_listings": {"value": "price", "rank": F.row_number().over(by_price)},
+        "pop_listings": {"value": "scaled_popularity_score"},
+    }
+    columns = {"neighbourhood_group": "string", "neighbourhood": "string", "room_type": "string", "rank": "int", "id": "bigint", "value": "double"}
+    lines = None
+    for name, from_columns in values.items():
+        df = named[name]
+        chosen = {c: from_columns.get(c, c if c in df.columns else F.lit(None)) for c in columns}
+        part = df.select(F.lit(name).alias("report"), *[(F.col(x) if isinstance(x, str) else x).cast(columns[c]).alias(c) for c, x in chosen.items()])
+        lines = part if lines is None else lines.unionByName(part)
+    return lines
+
+
 def host_portfolio(fact: DataFrame) -> DataFrame:
     """Per host: listings, distinct places, mean price, entire-home share, total availability."""
     return fact.groupBy("host_id").agg(
