@@ -87,3 +87,15 @@ def utc_date(df, column: str) -> Column:
     if isinstance(df.schema[column].dataType, T.TimestampNTZType):
         return F.to_date(F.col(column))
     return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(column)) / 86400).cast("int"))
+
+
+def z_order(latitude: str | Column, longitude: str | Column) -> Column:
+    """Number of a place on a curve that keeps near places together: bits of both coordinates in turn."""
+
+    def spread(degrees: Column, span: float) -> Column:
+        bits = F.floor((degrees + span / 2) * (2**24 / span)).cast("bigint")
+        for shift, mask in [(16, 0x0000FFFF0000FFFF), (8, 0x00FF00FF00FF00FF), (4, 0x0F0F0F0F0F0F0F0F), (2, 0x3333333333333333), (1, 0x5555555555555555)]:
+            bits = bits.bitwiseOR(F.shiftleft(bits, shift)).bitwiseAND(F.lit(mask))
+        return bits
+
+    return F.shiftleft(spread(col_(latitude), 180.0), 1).bitwiseOR(spread(col_(longitude), 360.0))

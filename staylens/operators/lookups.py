@@ -5,11 +5,9 @@ answered in one job instead of one query per request:
 
 * label lookups join to the cube of (neighbourhood, room type) averages, a
   table bounded by the number of label pairs, with a null-safe equi-join;
-* point lookups use a grid equi-join: each listing point sits in one cell of
-  ``2 * half_width`` degrees, each request explodes into the few cells its box
-  touches, and the exact box predicate runs after the join. Listings are first
+* point lookups sum up prices within boxes (:func:`box_sums`). Listings are first
   collapsed to distinct points (price sum and count), and requests to distinct
-  points, so shared coordinates and repeated questions cost one pair each.
+  points, so shared coordinates and repeated questions cost one lookup each.
 """
 
 from __future__ import annotations
@@ -20,6 +18,7 @@ from pyspark.sql import functions as F
 from staylens.functions.columns import blank_to_null, box_bounds, utc_date
 from staylens.operators.reports import avg_price_cube
 from staylens.schema import ENDPOINT_LABELS, ENDPOINT_POINT
+from staylens.session import materialize
 
 # Coordinates beyond this magnitude share the outermost cells of the lookup grid.
 _MAX_ABS_COORD = 1.0e9
@@ -85,6 +84,21 @@ def _cell(x, size: float):
     return F.floor(F.greatest(F.least(x, F.lit(_MAX_ABS_COORD)), F.lit(-_MAX_ABS_COORD)) / F.lit(size)).cast("bigint")
 
 
+def near_boxes(points: DataFrame, boxes: DataFrame, level: int, width: float) -> DataFrame:
+    """Points in the tiles that some box touches, with their ``section``.
+
+    A tile is 2**level strips high and one section of ``width`` degrees wide. Points have a
+    strip ``y`` and a longitude ``plon``; boxes reach over the strips ``y0`` to ``y1`` and
+    from ``lon_lo`` to ``lon_hi``.
+    """
+    strips = F.sequence(F.shiftright("y0", level), F.shiftright("y1", level))
+    sections = F.sequence(_cell(F.col("lon_lo"), width), _cell(F.col("lon_hi"), width))
+    tiles = boxes.select(F.explode(strips).alias("tile"), sections.alias("sections")).select("tile", F.explode("sections").alias("section"))
+    tiles = materialize(tiles.distinct(), "asked_tiles")
+    placed = points.withColumns({"tile": F.shiftright("y", level), "section": _cell(F.col("plon"), width)})
+    return placed.join(tiles, ["tile", "section"], "left_semi")
+
+
 def box_sums(points: DataFrame, located: DataFrame, half_width: float = 0.01, strips_per_half_width: int = 128, value_cols: tuple[str, str] = ("sum_price", "n_priced")) -> DataFrame:
     """For each distinct query point, sum ``value_cols`` of ``located`` points inside its box.
 
@@ -101,7 +115,8 @@ def box_sums(points: DataFrame, located: DataFrame, half_width: float = 0.01, st
     (one window sorted by longitude per block, the lookups sorted in beside the
     points, restarted in every section of a few boxes' width). Only the two edge strips are checked point by point, through cells
     of the strip height. Work per query is a few dozen lookups plus the few
-    points of its two edge strips, not the number of points in the box.
+    points of its two edge strips, not the number of points in the box. Points
+    far from every query are left out before any of this.
     """
     g = half_width / strips_per_half_width
     s_col, n_col = value_cols
@@ -157,10 +172,10 @@ def box_sums(points: DataFrame, located: DataFrame, half_width: float = 0.01, st
     lookups = inner.select("qlat", "qlon", "level", "j", F.explode(F.when(first < last, F.concat(ends, whole)).otherwise(ends)).alias("e")).select(
         "level", "j", "e.section", "e.lon", "e.tb", "e.sign", "qlat", "qlon", F.lit(0.0).alias("_s"), F.lit(0).cast("bigint").alias("_n")
     )
-    data = pts.select(
-        F.explode(F.sequence(F.lit(0), F.lit(levels - 1))).alias("level"), "y", "plon", "_s", "_n"
+    data = near_boxes(pts, probe, top, width).select(
+        F.explode(F.sequence(F.lit(0), F.lit(levels - 1))).alias("level"), "y", "section", "plon", "_s", "_n"
     ).select(
-        "level", F.expr("shiftright(y, level)").alias("j"), _cell(F.col("plon"), width).alias("section"), F.col("plon").alias("lon"), F.lit(1).alias("tb"),
+        "level", F.expr("shiftright(y, level)").alias("j"), "section", F.col("plon").alias("lon"), F.lit(1).alias("tb"),
         F.lit(None).cast("double").alias("sign"), F.lit(None).cast("double").alias("qlat"), F.lit(None).cast("double").alias("qlon"), "_s", "_n",
     )
     w = Window.partitionBy("level", "j", "section").orderBy("lon", "tb").rowsBetween(Window.unboundedPreceding, 0)

@@ -14,9 +14,10 @@ from dataclasses import replace
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staylens.operators import accept, changes, geo, lookups, model, reports
-from staylens.schema import LABEL_COLUMNS, LISTING_COLUMNS, LISTING_SCHEMA
+from staylens.schema import ENDPOINT_LABELS, ENDPOINT_POINT, LABEL_COLUMNS, LISTING_COLUMNS, LISTING_SCHEMA
 from staylens.session import intermediates, materialize, output_root
 from staylens.sources import archives, catalog, csv_io, releases, tables
 
@@ -109,8 +110,12 @@ def refresh_model(current: DataFrame, root: str) -> DataFrame:
     return refreshed
 
 
-def _refreshed_model(spark: SparkSession, data_dir: str, output_dir: str | None) -> model.ListingModel:
-    root = output_dir or posixpath.join(output_root(spark), "refreshed_models", uuid.uuid4().hex[:12])
+def _new_root(spark: SparkSession, job: str) -> str:
+    return posixpath.join(output_root(spark), job, uuid.uuid4().hex[:12])
+
+
+def _refresh(spark: SparkSession, data_dir: str, root: str) -> model.ListingModel:
+    """Apply the change feed to the model stored under ``root``, which is built from the export first if there is none."""
     with intermediates(spark):
         accepted = materialize(accept.accepted_listings(tables.listings(spark, data_dir)), "accepted_listings")
         if releases.published(spark, root, "fact_listing") is None:
@@ -125,16 +130,48 @@ def model_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = N
     The model is built from the export first if the folder holds none. Without
     ``output_dir`` that happens in a folder of its own. A rerun changes nothing.
     """
-    return _refreshed_model(spark, data_dir, output_dir).fact_listing
+    return _refresh(spark, data_dir, output_dir or _new_root(spark, "refreshed_models")).fact_listing
 
 
 def stored_model_answers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Answer every logged lookup from the stored model, after bringing it up to date."""
-    fact = model.labelled_fact(_refreshed_model(spark, data_dir, output_dir))
+    fact = model.labelled_fact(_refresh(spark, data_dir, output_dir or _new_root(spark, "refreshed_models")))
     answers = lookups.request_log_answers(fact, tables.lookup_requests(spark, data_dir))
     return answers.select("request_id", "endpoint", "average_price", "n_listings")
 
 
+def answer_from_model(
+    spark: SparkSession, root: str, neighbourhood: str | None = None, room_type: str | None = None, latitude: float = 41.38, longitude: float = 2.17
+) -> DataFrame:
+    """Answer one lookup of each endpoint from the model stored under ``root``: endpoint, average_price, n_listings.
+
+    An absent or empty label fits all; others must equal the model's exactly. Labels become
+    the few ids that they have, and these filters and the box reach the scan of the fact,
+    which skips what lies outside.
+    """
+    stored = read_model(spark, root)
+    by_label = stored.fact_listing
+    if neighbourhood:
+        members = stored.dim_neighbourhood.where(F.col("neighbourhood") == F.lit(neighbourhood)).select("neighbourhood_id").collect()
+        by_label = by_label.where(F.col("neighbourhood_id").isin([row[0] for row in members]))
+    if room_type:
+        members = stored.dim_room_type.where(F.col("room_type") == F.lit(room_type)).select("room_type_id").collect()
+        by_label = by_label.where(F.col("room_type_id").isin([row[0] for row in members]))
+    answers = {ENDPOINT_LABELS: lookups.average_price(by_label), ENDPOINT_POINT: lookups.average_price_near(stored.fact_listing, latitude, longitude)}
+    labels, point = (df.select(F.lit(endpoint).alias("endpoint"), "*") for endpoint, df in answers.items())
+    return labels.unionByName(point)
+
+
+def stored_price_lookup(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, neighbourhood: str | None = None, room_type: str | None = None, latitude: float = 41.38, longitude: float = 2.17
+) -> DataFrame:
+    """One answer of each endpoint from the stored model in ``output_dir``, which is built and brought up to date if there is none."""
+    root = output_dir or _new_root(spark, "refreshed_models")
+    if releases.published(spark, root, "fact_listing") is None:
+        _refresh(spark, data_dir, root)
+    return answer_from_model(spark, root, neighbourhood, room_type, latitude, longitude)
+
+
 REPORT_NAMES = ["avg_price", "avg_price_group", "top_listings", "pop_listings"]
 
 
@@ -213,7 +250,7 @@ def archive_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
     again changes nothing. Without ``output_dir`` the table starts empty in a
     folder of its own.
     """
-    root = output_dir or posixpath.join(output_root(spark), "archive_upserts", uuid.uuid4().hex[:12])
+    root = output_dir or _new_root(spark, "archive_upserts")
     with intermediates(spark):
         latest = archives.latest_versions(archives.ingest_archives(tables.listing_archives(spark, data_dir)).accepted)
         stored = releases.published(spark, root, "current_listings")

@@ -5,15 +5,17 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from staylens import session
 from staylens.operators import geo, lookups, model
 from staylens.plans import change_jobs, listing_jobs, lookup_jobs, pipeline
-from staylens.sources import releases, tables
+from staylens.sources import archives, releases, tables
 from tests.conftest import assert_same_rows
 from tests.fixtures import golden
 
@@ -160,9 +162,141 @@ def test_box_filter_reaches_the_stored_fact(spark):
     assert "GreaterThanOrEqual(latitude,40.69" in plan and "LessThanOrEqual(longitude,-73.99" in plan
 
 
+def _after_changes(spark, data_dir):
+    out = _folder()
+    pipeline.model_refresh(spark, data_dir, out)
+    return out, model.labelled_fact(pipeline.read_model(spark, out))
+
+
+def test_single_lookups_answer_from_the_stored_model(spark, sf0001):
+    out, fact = _after_changes(spark, sf0001)
+    some = fact.where("price IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL").orderBy("id").first()
+    for hood, room in ((None, ""), (some.neighbourhood, None), (some.neighbourhood, some.room_type), (None, some.room_type), ("nowhere", None)):
+        found = {r.endpoint: (r.average_price, r.n_listings) for r in pipeline.stored_price_lookup(spark, "/no/export", out, hood, room, some.latitude, some.longitude).collect()}
+        assert found["/average-price"] == pytest.approx(tuple(lookups.average_price(fact, hood, room).first()))
+        assert found["/average-price-lat-long"] == pytest.approx(tuple(lookups.average_price_near(fact, some.latitude, some.longitude).first()))
+
+
+def test_stored_fact_lets_lookups_skip_most_files(spark, sf001):
+    """How many of 64 files can hold listings of a box, or of a neighbourhood, by their statistics."""
+    fact = model.build_model(tables.listings(spark, sf001)).fact_listing.where("latitude BETWEEN 41 AND 42 AND longitude BETWEEN 2 AND 3")
+    before = {key: spark.conf.get(key) for key in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        files = session.materialize(model.clustered(fact), "fact").groupBy(F.input_file_name())
+        spans = files.agg(*[f(c).alias(f"{f.__name__}_{c}") for c in ("latitude", "longitude", "neighbourhood_id") for f in (F.min, F.max)]).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    middle = fact.selectExpr("percentile(latitude, 0.5) AS lat", "percentile(longitude, 0.5) AS lon").first()
+    box = [s for s in spans if s.min_latitude <= middle.lat + 0.01 and s.max_latitude >= middle.lat - 0.01 and s.min_longitude <= middle.lon + 0.01 and s.max_longitude >= middle.lon - 0.01]
+    print(len(spans), len(box), [sum(s.min_neighbourhood_id <= i <= s.max_neighbourhood_id for s in spans) for i in (3, 9, 15)])
+    assert len(spans) > 50 and len(box) <= len(spans) / 3
+    assert all(sum(s.min_neighbourhood_id <= i <= s.max_neighbourhood_id for s in spans) <= len(spans) / 4 for i in (3, 9, 15))
+
+
+def test_point_lookups_leave_out_the_rest_of_the_city(spark):
+    """Only points near some box are copied to levels and sorted, however many there are elsewhere."""
+    city = spark.range(100).select(F.col("id").alias("y")).crossJoin(spark.range(100).select((F.col("id") / 10).alias("plon")))
+    boxes = spark.createDataFrame([(10, 21, 4.5, 5.5)], "y0 long, y1 long, lon_lo double, lon_hi double")
+    found = lookups.near_boxes(city, boxes, 3, 1.0)
+    assert (found.agg(F.min("y"), F.max("y"), F.min("plon"), F.max("plon")).first()) == (8, 23, 4.0, 5.9)
+    assert found.count() == 16 * 20
+    assert lookups.near_boxes(city, boxes.limit(0), 3, 1.0).count() == 0
+
+
 @pytest.mark.parametrize("as_of", ["2026-02-01", "2026-05-17", "2027-01-01"])
 def test_history_holds_the_state_of_any_day(spark, sf0001, as_of):
     day = dt.datetime.fromisoformat(as_of)
     history = change_jobs.listing_history(spark, sf0001)
     then = history.where(f"coalesce(valid_from <= '{as_of}', true) AND coalesce(valid_to > '{as_of}', true)").drop("valid_from", "valid_to")
     assert_same_rows(_rows(then), _rows(change_jobs.listing_state_as_of(spark, sf0001, day)))
+
+
+def test_loading_archives_in_parts_equals_loading_all(spark, sf0001):
+    whole, parts = _folder(), _folder()
+    want = _rows(pipeline.load_new_archives(tables.listing_archives(spark, sf0001), whole))
+    for part in ("hash(archive_path) % 2 = 0", "hash(archive_path) % 3 = 0", "true"):
+        pipeline.load_new_archives(tables.listing_archives(spark, sf0001).where(part), parts)
+    before = releases.Release(spark, parts)
+    again = pipeline.load_new_archives(tables.listing_archives(spark, sf0001), parts)
+    assert releases.Release(spark, parts).number == before.number > 1
+    assert want
+    assert_same_rows(_rows(again), want)
+    for name in releases.Release(spark, whole).folders:
+        assert_same_rows(_rows(before.table(name)), _rows(releases.published(spark, whole, name)))
+
+
+def test_a_new_archive_is_the_only_one_opened(spark, sf0001):
+    drops = tables.listing_archives(spark, sf0001)
+    paths = sorted({r.archive_path for r in drops.select("archive_path").collect()})
+    handled = spark.createDataFrame([(p,) for p in paths[1:]], "archive_path string")
+    assert [r.archive_path for r in archives.unopened(drops, handled).collect()] == paths[:1]
+
+
+class Seen(Exception):
+    """Ends a job once its plan for reading archives is known."""
+
+
+def test_archive_bytes_are_not_shuffled(spark, sf0001, monkeypatch):
+    """Archives are opened where their files are read: no job exchanges them first."""
+
+    def noted(df):
+        raise Seen(df._jdf.queryExecution().executedPlan().toString())
+
+    monkeypatch.setattr(archives, "archive_records", noted)
+    landed = tables.listing_archives(spark, sf0001)
+    names = ["archive_ingest", "archive_ingest_strict", "archive_upsert", "archive_revisions", "archive_quarantine", "quarantine_summary", "etl_run"]
+    for job in [*(partial(getattr(pipeline, name), spark, sf0001) for name in names), partial(pipeline.load_new_archives, landed, _folder())]:
+        with pytest.raises(Seen) as seen:
+            job()
+        plan = str(seen.value)
+        assert "payload" in plan and "hashpartitioning" not in plan and "SortMergeJoin" not in plan
+
+
+def _breaks(df, column):
+    """The rows, with one that raises an error when it is written."""
+    return df.withColumn(column, F.when(F.monotonically_increasing_id() >= 0, F.raise_error(F.lit("stopped on purpose")).cast(df.schema[column].dataType)))
+
+
+@pytest.mark.parametrize("stopped_at", ["dim_room_type", "fact_listing", "releases"])
+def test_a_run_stopped_while_writing_leaves_the_old_model(spark, stopped_at, monkeypatch):
+    out = _folder()
+    pipeline.write_model(model.build_model(golden(spark)), out)
+    before = {name: _rows(df) for name, df in pipeline.read_model(spark, out).tables().items()}
+    changed = golden(spark).withColumn("room_type", F.concat("room_type", F.lit("!")))
+    write = releases.Release.write
+
+    def stop(self, name, df, append=False):
+        return write(self, name, _breaks(df, df.columns[0]) if name == stopped_at else df, append)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(releases.Release, "write", stop)
+        if stopped_at == "releases":
+            patch.setattr(releases.Release, "publish", lambda self: 1 / 0)
+        with pytest.raises((ZeroDivisionError, PySparkException)):
+            pipeline.refresh_model(changed, out)
+    for name, rows in before.items():
+        assert_same_rows(_rows(releases.published(spark, out, name)), rows)
+    pipeline.refresh_model(changed, out)
+    assert {r.room_type[-1] for r in model.labelled_fact(pipeline.read_model(spark, out)).collect()} == {"!"}
+
+
+def test_a_stopped_upsert_keeps_the_merged_listings(spark, sf0001, monkeypatch):
+    out = _folder()
+    first = _rows(pipeline.archive_upsert(spark, sf0001, out))
+    with monkeypatch.context() as patch:
+        patch.setattr(archives, "latest_versions", lambda df: _breaks(df, "id"))
+        with pytest.raises(Exception, match="stopped on purpose"):
+            pipeline.archive_upsert(spark, sf0001, out)
+    assert_same_rows(_rows(releases.published(spark, out, "current_listings")), first)
+    assert_same_rows(_rows(pipeline.archive_upsert(spark, sf0001, out)), first)
+
+
+def test_intermediates_go_when_a_job_ends(spark, sf0001):
+    made = os.path.join(session.checkpoint_root(spark).removeprefix("file:"), "tables")
+    before = set(os.listdir(made)) if os.path.isdir(made) else set()
+    pipeline.etl_run(spark, sf0001, _folder())
+    pipeline.model_refresh(spark, sf0001, _folder())
+    assert set(os.listdir(made)) <= before
