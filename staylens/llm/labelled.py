@@ -17,9 +17,10 @@ def training_sample(documents: DataFrame, labels: DataFrame, label: str, size: i
     """At most ``size`` labelled texts outside the held-out fold, as (doc_id, text, label, turn).
 
     They are the first in the order of a hash of their id, ``turn``: the same for
-    every run, and spread over sources. Rows without a label or id are left out; of
-    repeated ids in ``labels`` the lowest label counts.
+    every run, and spread over sources. Rows without a label or id are left out. Of
+    repeated ids in ``labels`` the lowest label counts, of those in ``documents`` the first text by code points.
     """
     usable = labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull() & ~held_out())
     chosen = usable.groupBy("doc_id").agg(F.min(label).cast("double").alias("label")).withColumn("turn", F.xxhash64("doc_id")).orderBy("turn", "doc_id").limit(size)
-    return documents.select("doc_id", "text").join(chosen, "doc_id")
+    texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # ``size`` rows at most
+    return texts.groupBy("doc_id", "label", "turn").agg(F.min("text").alias("text")).select("doc_id", "text", "label", "turn")

@@ -9,10 +9,11 @@ texts of one more, in an order drawn anew for each epoch.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staylens.llm.settings import small_table
 from staylens.session import materialize
 from staylens.sources.tables import read_table
 
@@ -58,11 +59,14 @@ def budgets(leaves: DataFrame, weights: dict[tuple[str, ...], float], budget: fl
 
     Leaves of weight 0 or without tokens are left out.
     """
-    known = small_table(leaves.sparkSession, ["at", "weight"], [("/".join(k), float(v)) for k, v in weights.items()] or [("", 1.0)])
     leaves = leaves.where("tokens > 0").withColumn("room", F.col("tokens") * float(epochs))
     for level in range(1, DEPTH + 1):
-        named = known.select(F.col("at").alias("at_level"), F.col("weight").alias("named"))
-        leaves = leaves.join(named, F.array_join(F.slice("path", 1, level), "/") == F.col("at_level"), "left").withColumn(f"weight{level}", F.coalesce("named", F.lit(1.0))).drop("at_level", "named")
+        named = F.lit(1.0)
+        for node, weight in weights.items():
+            if len(node) == level:
+                same = [F.get("path", F.lit(i)).eqNullSafe(F.lit(name)) for i, name in enumerate(node)]
+                named = F.when(reduce(Column.__and__, same), float(weight)).otherwise(named)
+        leaves = leaves.withColumn(f"weight{level}", named)
     leaves = materialize(leaves.where(" and ".join(f"weight{level} > 0" for level in range(1, DEPTH + 1))), "mix-leaves")
     room, tokens = leaves.agg(F.sum("room"), F.sum("tokens").cast("double")).first()
     given = leaves.select(F.slice("path", 1, 0).alias("path"), F.lit(min(room or 0.0, tokens or 0.0 if budget is None else float(budget))).alias("given")).distinct()
@@ -97,13 +101,13 @@ def mix_to_weights(documents: DataFrame, weights: dict[tuple[str, ...], float] =
 
     A document appears once for each epoch that reads it, ``epochs`` times at most. The
     tree is ``domain`` (the text's form, where there is no such column), ``lang`` and
-    ``source``; null is a node like any other. ``weights`` names nodes by their path; the
-    rest weigh 1, and 0 leaves a node out. ``budget`` is in words (default: as many as the
+    ``source``; null is a node like any other. ``weights`` names nodes by their path, with
+    None for null; the rest weigh 1, and 0 leaves a node out. ``budget`` is in words (default: as many as the
     corpus has); no leaf exceeds its share of it. Texts without words are never chosen.
     Rows of equal ids stand or fall together.
     """
     domain = F.col("domain") if "domain" in documents.columns else text_form()
-    path = F.array(*[F.coalesce(c.cast("string"), F.lit("null")) for c in (domain, F.col("lang"), F.col("source"))])
+    path = F.array(*[c.cast("string") for c in (domain, F.col("lang"), F.col("source"))])
     texts = materialize(documents.select(path.alias("path"), "doc_id", word_count().alias("tokens")), "mix-texts")
     leaves = materialize(texts.groupBy("path").agg(F.sum("tokens").alias("tokens")), "mix-tokens")
     ends = materialize(cuts(texts, budgets(leaves, weights, budget, epochs)), "mix-cuts")

@@ -108,11 +108,6 @@ def blocks(texts: pa.Array, limit: int = 1 << 19) -> Iterator[Block]:
         row = stop
 
 
-def sums_by_row(rows: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
-    """Sum of the values that belong to each row."""
-    return np.bincount(rows, weights=values, minlength=size)
-
-
 def repeated(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each key: whether it occurs twice or more, and whether it occurred earlier."""
     order = np.argsort(keys, kind="stable")

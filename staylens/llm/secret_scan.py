@@ -27,7 +27,8 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 # Tokens of 30 random characters and a CRC32 of these in six digits of base 62.
 CHECKED = re.compile(r"(?:gh[opsur]|npm)_([A-Za-z0-9]{30})([A-Za-z0-9]{6})(?![A-Za-z0-9])")
-KEY_BLOCK = re.compile(r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----[A-Za-z0-9+/=\s:,-]*?-----END \1-----")
+# Five hyphens end the body, so an unfinished block is read up to the next one and no further.
+KEY_BLOCK = re.compile(r"-----BEGIN ([A-Z ]{0,40}PRIVATE KEY)-----(?:[A-Za-z0-9+/=\s:,]++|-(?!----))*+-----END \1-----")
 
 KEYWORDS = {
     **dict.fromkeys(["password", "passwd", "secret", "token", "apikey", "api_key"], "assign"),

@@ -3,8 +3,12 @@
 Every text becomes a set of word runs and a short sketch of it. Sets then follow
 chosen paths: each goes where its sketch's value at a sampled place sends it, so that
 sets that share much meet. Crowded meeting places split again at another place. Sets that
-meet and have like sketches form a group; inside groups all sets are compared exactly,
+meet and have like sketches form a group; inside groups sets are compared exactly,
 in blocks. Texts with equal sets are one node throughout.
+
+Parts that links connect are found by asking for links only where they can still join two
+parts. Where nearly all members are alike, that takes a few passes over them, not all pairs.
+Only link counts need those.
 """
 
 from __future__ import annotations
@@ -26,7 +30,10 @@ RUN = 5  # words
 SIMILARITY = 0.8
 RECALL = 0.9999  # of pairs just similar enough, by the paths
 PLACES = 64  # values of a sketch
-SMALL = 1000  # sets that are compared in one piece
+SMALL = 1000  # sets of which all pairs are compared in one piece
+LARGE = 16_000  # sets among which parts are looked for in one piece
+RUNS = 8_000_000  # word runs of the sets in one piece, about: 64 MB
+AT_ONCE = 64  # sets whose links are asked for together
 BRANCHES = 3  # paths on from a crowded place
 DEPTH = 3
 SLACK = 0.2  # how far below the similarity a sketch may lie: four standard deviations of its estimate
@@ -63,7 +70,7 @@ def node_ids(hashes: np.ndarray, edges: np.ndarray) -> np.ndarray:
 
 
 def sketches(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``node`` (equal for texts with equal sets) and the ``sketch`` of every text."""
+    """``doc_id``, ``node`` (equal for texts with equal sets), the set's size ``n_runs`` and its ``sketch``, for every text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -76,10 +83,11 @@ def sketches(documents: DataFrame) -> DataFrame:
                     if len(filled):
                         least[filled, place] = np.minimum.reduceat((hashes * factor) >> U64(32), edges[filled])
                 sketch = pa.Array.from_buffers(pa.binary(), block.size, [None, pa.py_buffer(np.arange(block.size + 1, dtype=np.int32) * 4 * PLACES), pa.py_buffer(least)])
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(block.first_row, block.size), pa.array(node_ids(hashes, edges)), sketch], names=["doc_id", "node", "sketch"])
+                columns = [batch.column(0).slice(block.first_row, block.size), pa.array(node_ids(hashes, edges)), pa.array(np.diff(edges)), sketch]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "node", "n_runs", "sketch"])
 
     key = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {key}, node long, sketch binary")
+    return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {key}, node long, n_runs long, sketch binary")
 
 
 def runs_needed(similarity: float, recall: float) -> int:
@@ -119,16 +127,17 @@ def meetings(nodes: DataFrame) -> DataFrame:
     return found
 
 
-def in_blocks(members: DataFrame, group: str, size: str) -> DataFrame:
+def in_blocks(members: DataFrame, group: str, load: Column) -> DataFrame:
     """Send the members of every group to tasks that together see each pair once.
 
-    A group is cut into blocks of about SMALL / 2 members (a small one isn't); ``low`` and
-    ``high`` name the two blocks of a task, ``block`` the member's own.
+    ``load`` says how many tasks' worth of members a group has. One of more than one is cut
+    into blocks of half a task each; ``low`` and ``high`` name the two blocks of a task,
+    ``block`` the member's own.
     """
-    parts = F.when(F.col(size) <= SMALL, 1).otherwise(F.ceil(F.col(size) * 2 / SMALL)).cast("int")
+    parts = F.when(load <= 1, 1).otherwise(F.ceil(load * 2)).cast("int")
     own = members.withColumn("parts", parts).withColumn("block", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
     sent = own.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    sent = sent.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")).drop("parts", "other", size)
+    sent = sent.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")).drop("parts", "other")
     return sent.repartition(group, "low", "high").sortWithinPartitions(group, "low", "high", "node")
 
 
@@ -167,17 +176,71 @@ def roots(linked: np.ndarray) -> np.ndarray:
     return root
 
 
+def parts(size: int, linked: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """The first member of each member's connected part.
+
+    ``linked(some, others)`` says which of the others have a link to any of some. It is
+    asked only about members that no part has reached yet.
+    """
+    root, left = np.arange(size), np.arange(size)
+    while len(left):
+        start, edge, left = left[0], left[:1], left[1:]
+        while len(edge) and len(left):
+            found = linked(edge[:AT_ONCE], left)
+            root[left[found]] = start
+            edge, left = np.concatenate([edge[AT_ONCE:], left[found]]), left[~found]
+    return root
+
+
+def _to_first(nodes: np.ndarray, root: np.ndarray) -> pa.RecordBatch:
+    moved = root != np.arange(len(nodes))
+    return pa.RecordBatch.from_arrays([pa.array(nodes[moved]), pa.array(nodes[root[moved]])], names=["a", "b"])
+
+
 def like_sketches(group: pa.Table) -> pa.RecordBatch:
     """Link the members of a task whose sketches are like enough, each to the first of its part."""
     nodes = group["node"].to_numpy()
-    values = np.frombuffer(b"".join(group["sketch"].to_pylist()), dtype="<u4").reshape(len(nodes), PLACES)
-    same = np.zeros((len(nodes), len(nodes)), dtype=np.uint8)
-    for place in range(PLACES):
-        column = np.ascontiguousarray(values[:, place])
-        same += column[:, None] == column[None, :]
-    root = roots(same >= (SIMILARITY - SLACK) * PLACES)
-    moved = root != np.arange(len(nodes))
-    return pa.RecordBatch.from_arrays([pa.array(nodes[moved]), pa.array(nodes[root[moved]])], names=["a", "b"])
+    values = np.frombuffer(b"".join(group["sketch"].to_pylist()), dtype="<u4").reshape(len(nodes), PLACES).T.copy()
+
+    def linked(some: np.ndarray, others: np.ndarray) -> np.ndarray:
+        same = np.zeros((len(some), len(others)), dtype=np.uint8)
+        for column in values:
+            same += column[some, None] == column[others]
+        return (same >= (SIMILARITY - SLACK) * PLACES).any(axis=0)
+
+    return _to_first(nodes, parts(len(nodes), linked))
+
+
+def same_class(group: pa.Table) -> pa.RecordBatch:
+    """Link the members of a task whose sets are similar, each to the first of its part."""
+    nodes = group["node"].to_numpy()
+    sets = [np.frombuffer(s, dtype=U64) for s in group["runs"].to_pylist()]
+    lengths = np.array([len(s) for s in sets])
+
+    def linked(some: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """Each run of ``some`` has a mask of the sets that hold it; bits are counted for every other set."""
+        runs, at = np.unique(np.concatenate([sets[i] for i in some]), return_inverse=True)
+        masks = np.zeros(len(runs) + 1, dtype=U64)
+        np.bitwise_or.at(masks, at, np.repeat(U64(1) << np.arange(len(some), dtype=U64), lengths[some]))
+        found = np.zeros(len(others), dtype=bool)
+        edges = np.append(0, np.cumsum(lengths[others]))
+        first = 0
+        while first < len(others):  # about a million runs at a time
+            last = max(first + 1, int(np.searchsorted(edges, edges[first] + 1_000_000, side="right")) - 1)
+            held = np.concatenate([sets[i] for i in others[first:last]])
+            place = np.minimum(np.searchsorted(runs, held), len(runs) - 1)
+            mask = np.where(runs[place] == held, masks[place], U64(0))
+            if len(some) > 1:
+                bits = np.unpackbits(mask.view(np.uint8).reshape(-1, 8), axis=1, count=len(some), bitorder="little")
+            else:
+                bits = mask.astype(np.uint8)[:, None]
+            shared = np.add.reduceat(bits, edges[first:last] - edges[first], axis=0, dtype=np.int32)
+            both = lengths[others[first:last], None] + lengths[some]
+            found[first:last] = (shared >= SIMILARITY * (both - shared) - 1e-6).any(axis=1)
+            first = last
+        return found
+
+    return _to_first(nodes, parts(len(nodes), linked))
 
 
 def shared_runs(sets: list[np.ndarray]) -> np.ndarray:
@@ -235,9 +298,11 @@ def sets_of(documents: DataFrame) -> DataFrame:
     return documents.select("text").mapInArrow(run, "node long, runs binary")
 
 
-def near_copies(documents: DataFrame) -> DataFrame:
+def near_copies(documents: DataFrame, with_links: bool = True) -> DataFrame:
     """Class and number of links of every document: (doc_id, class_id, n_links).
 
+    Without ``with_links`` links aren't counted, which is quicker for large classes.
+
     Two documents are linked if their sets of five-word runs have a Jaccard similarity of
     0.8 or more. A class is a connected part; its id is its lowest ``doc_id``, null if none
     has one. ``n_links`` counts linked documents, copies of the text included. Words are separated by blanks,
@@ -245,22 +310,31 @@ def near_copies(documents: DataFrame) -> DataFrame:
     as documents.
     """
     rows = materialize(sketches(documents), "sketches")
-    nodes = materialize(rows.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("sketch").alias("sketch")), "nodes")
+    nodes = materialize(rows.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("n_runs").alias("n_runs"), F.first("sketch").alias("sketch")), "nodes")
     met = meetings(nodes.select("node", "sketch")).join(nodes.select("node", "sketch"), "node")
-    tasks = in_blocks(met, "place", "size").select("place", "low", "high", "node", "sketch")
+    tasks = in_blocks(met, "place", F.col("size") / LARGE).select("place", "low", "high", "node", "sketch")
     groups = connected(tasks.mapInArrow(_each_task(like_sketches), "a long, b long"))
 
-    sizes = groups.groupBy("root").agg(F.count("*").alias("size"))
-    members = materialize(groups.join(sizes, "root").join(nodes.select("node", "doc_id", "copies"), "node"), "members")
+    found = groups.join(nodes.select("node", "doc_id", "copies", "n_runs"), "node")
+    sizes = found.groupBy("root").agg(F.count("*").alias("size"), F.sum("n_runs").alias("all_runs"))
+    members = materialize(found.join(sizes, "root"), "members")
     texts = documents.select("doc_id", "text").join(members.select("doc_id").distinct(), "doc_id")
     texts = texts.unionByName(documents.where("doc_id is null").select("doc_id", "text"))  # no join finds these by their id
     sets = sets_of(texts).groupBy("node").agg(F.first("runs").alias("runs"))
-    tasks = in_blocks(members.select("root", "size", "node", "copies").join(sets, "node"), "root", "size").select("root", "low", "high", "node", "copies", "block", "runs")
-    compared = materialize(tasks.mapInArrow(_each_task(similar_sets), "a long, links long, b long"), "links")
+    load = F.greatest(F.col("size") / (SMALL if with_links else LARGE), F.col("all_runs") / RUNS)
+    tasks = in_blocks(members.select("root", "size", "all_runs", "node", "copies").join(sets, "node"), "root", load).select("root", "low", "high", "node", "copies", "block", "runs")
+    if with_links:
+        compared = materialize(tasks.mapInArrow(_each_task(similar_sets), "a long, links long, b long"), "links")
+    else:
+        compared = tasks.mapInArrow(_each_task(same_class), "a long, b long")
 
     classes = connected(compared.select("a", "b"))
     named = classes.join(nodes.select("node", "doc_id"), "node")
     names = named.groupBy("root").agg(F.min("doc_id").alias("class_id"))
+    if not with_links:
+        linked = materialize(classes.join(names, "root").select("node", "class_id"), "classes")
+        every = nodes.select("node", "doc_id").join(linked, "node", "left").select("node", F.coalesce("class_id", "doc_id").alias("class_id"))
+        return rows.select("doc_id", "node").join(every, "node").select("doc_id", "class_id")
     links = compared.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     linked = materialize(classes.join(names, "root").join(links, "node").select("node", "class_id", "links"), "classes")
     every = nodes.select("node", "copies", "doc_id").join(linked, "node", "left")
@@ -273,7 +347,7 @@ def one_of_each(documents: DataFrame) -> DataFrame:
 
     Repeated rows stay once. Rows without an id all stay.
     """
-    ids = near_copies(documents).where("doc_id is not null").groupBy("doc_id")
+    ids = near_copies(documents, with_links=False).where("doc_id is not null").groupBy("doc_id")
     ids = materialize(ids.agg(F.every(F.col("doc_id") != F.col("class_id")).alias("gone"), F.count("*").alias("rows")).where("gone or rows > 1"), "copies")
     once = documents.join(ids.select("doc_id"), "doc_id", "left_anti")
     repeats = documents.join(ids.where("not gone").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])

@@ -155,13 +155,14 @@ def with_features(documents: DataFrame, lexicon: tuple[np.ndarray, np.ndarray],
 def learn(documents: DataFrame, labels: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """Learn from labelled documents how to score: a function from documents to (doc_id, score).
 
-    With no toxic or no clean text in the part that the trees learn from, every score is 0.
+    With no toxic or no clean text in the part that the trees learn from, every score is 0;
+    with none to calibrate by, scores are those of the trees.
     """
     sample = materialize(training_sample(documents, labels, "toxic", SAMPLE).withColumn("part", F.pmod("turn", F.lit(10))), "toxicity-sample")
-    lexicon = learn_lexicon(sample.where("part < 5"))
-    rows = materialize(with_features(sample.where("part >= 5"), lexicon, ["label", "part"]), "toxicity-features")
+    lexicon = learn_lexicon(sample.where("part < 4"))
+    rows = materialize(with_features(sample.where("part >= 4"), lexicon, ["label", "part"]), "toxicity-features")
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    training = assembler.transform(rows.where("part < 8"))
+    training = assembler.transform(rows.where("part < 7"))
     if training.select("label").distinct().count() < 2:
         return lambda texts: texts.select("doc_id", F.lit(0.0).alias("score"))
     trees = GBTClassifier(maxIter=12, maxDepth=3, stepSize=0.3, seed=5, cacheNodeIds=False).fit(training)
@@ -169,11 +170,12 @@ def learn(documents: DataFrame, labels: DataFrame) -> Callable[[DataFrame], Data
     def raw(features: DataFrame) -> DataFrame:
         return trees.transform(features).withColumn("raw", vector_to_array("probability")[1])
 
-    # All rows that the lexicon hasn't seen: few would leave steps that no text falls on.
-    calibration = IsotonicRegression(featuresCol="raw", labelCol="label", predictionCol="score").fit(raw(assembler.transform(rows)))
+    unseen = raw(assembler.transform(rows.where("part >= 7")))
+    calibration = None if unseen.isEmpty() else IsotonicRegression(featuresCol="raw", labelCol="label", predictionCol="score").fit(unseen)
 
     def score(texts: DataFrame) -> DataFrame:
-        return calibration.transform(raw(assembler.transform(with_features(texts, lexicon, ["doc_id"])))).select("doc_id", "score")
+        judged = raw(assembler.transform(with_features(texts, lexicon, ["doc_id"])))
+        return (calibration.transform(judged) if calibration else judged.withColumn("score", F.col("raw"))).select("doc_id", "score")
 
     return score
 

@@ -70,7 +70,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     """
     rules = materialize(prepared(rules), "url-rules")
     depth = rules.agg(F.max(F.size(F.split("site", r"\.")))).first()[0] or 0
+    # Stored with the part of the table that each row came in, which tells apart copies of a busy row.
     parsed = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"), F.spark_partition_id().alias("part"))
+    parsed = materialize(parsed, "urls")
 
     # A URL asks once for each host above it that is not too deep to have a rule.
     labels = F.split("host", r"\.")

@@ -6,6 +6,8 @@ import random
 from collections import defaultdict
 from importlib import import_module
 
+from pyspark.sql import functions as F
+
 from staylens.llm import mixing, similarity_join, url_rules
 from staylens.sources.tables import read_table
 from tests.llm.rows import no_documents, odd_documents, words
@@ -34,6 +36,20 @@ def test_url_rules_equal_a_plain_search(spark, monkeypatch):
     assert sorted(map(str, (tuple(r) for r in got.collect()))) == sorted(str((i, *plain_verdict(u, rules))) for i, u in urls)
 
 
+def test_url_rules_do_not_depend_on_partitions(spark):
+    """Shuffled pages with repeated rows, a third of them one page, each get one verdict."""
+    hosts, paths = ["net", "example.net", "a.example.com", "w.org", "com"], ["/en/x", "/de/x", "/fr/", ""]
+    urls = [f"http://{h}{p}" for h in hosts for p in paths]
+    row = F.when(F.col("id") % 3 == 0, 0).otherwise(F.floor(F.col("id") / 2))
+    pages = spark.range(200_000).select(row.alias("page_id")).withColumn("url", F.get(F.array(*[F.lit(u) for u in urls]), (F.col("page_id") % len(urls)).cast("int")))
+    rules = spark.createDataFrame(url_rules.RULES, "verdict string, host string, path string")
+    counted = url_rules.judge_urls(pages.repartition("page_id"), rules).groupBy("host", "path", "rule", "verdict").count().collect()
+    want = defaultdict(int)
+    for r in pages.groupBy("url").count().collect():
+        want[plain_verdict(r.url, url_rules.RULES)] += r["count"]
+    assert {tuple(r)[:4]: r["count"] for r in counted} == want
+
+
 def test_url_rules_without_rules_or_pages(spark):
     rules = spark.createDataFrame([], "verdict string, host string, path string")
     pages = spark.createDataFrame([(1, "http://a.com/b")], "page_id long, url string")
@@ -52,6 +68,59 @@ def test_shortage_goes_to_siblings_first(spark):
     assert {(r.doc_id, r.epoch) for r in mixed.where("source = 'small'").collect()} == {(0, 1), (0, 2), (1, 1), (1, 2)}
 
 
+def plain_shares(given, children):
+    """Divide an amount among children (name: (weight, room)); what some can't use, the others share."""
+    shares, left = {}, dict(children)
+    while left:
+        unit = given / sum(w for w, _ in left.values())
+        full = {name: room for name, (w, room) in left.items() if room <= w * unit}
+        if not full:
+            return shares | {name: w * unit for name, (w, _) in left.items()}
+        shares |= full
+        given -= sum(full.values())
+        left = {name: c for name, c in left.items() if name not in full}
+    return shares
+
+
+def plain_mix(rows, order, weights, budget, epochs):
+    """(doc_id, epoch) of all documents to read, from (doc_id, words, path)."""
+    tokens = defaultdict(int)
+    for _, n, path in rows:
+        for level in range(4):
+            tokens[path[:level]] += n
+    given = {(): min(budget, epochs * tokens[()])}
+    for level in range(3):
+        for node in [n for n in given if len(n) == level]:
+            below = [n for n in tokens if len(n) == level + 1 and n[:level] == node]
+            given |= plain_shares(given[node], {n: (weights.get(n, 1.0), epochs * tokens[n]) for n in below})
+    chosen = set()
+    for leaf in [n for n in given if len(n) == 3]:
+        full = int(given[leaf] / tokens[leaf] + 1e-9)
+        mine = [(doc_id, n) for doc_id, n, path in rows if path == leaf]
+        chosen |= {(doc_id, epoch) for doc_id, _ in mine for epoch in range(1, full + 1)}
+        read = full * tokens[leaf]
+        for doc_id, n in sorted(mine, key=lambda r: order[r[0], full + 1]):
+            read += n
+            if read > given[leaf]:
+                break
+            chosen.add((doc_id, full + 1))
+    return chosen
+
+
+def test_mix_equals_plain_shares(spark):
+    """Weights stay on their own nodes: names hold slashes, and null lies beside the text null."""
+    rng = random.Random(4)
+    leaves = [("a", "en", "s"), ("a", "en", "t"), ("a", None, "s"), ("a", "null", "s"), ("a/en", "s", "s"), ("b", "de", None), (None, "de", "u")]
+    rows = [(i, rng.randint(1, 30), rng.choice(leaves)) for i in range(400)]
+    weights = {("a", "en"): 3.0, ("a", None): 0.5, ("a", "en", "t"): 2.0, ("b",): 0.2, (None,): 4.0}
+    documents = spark.createDataFrame([(i, " ".join("w" * n), *path) for i, n, path in rows], "doc_id long, text string, domain string, lang string, source string")
+    epochs = documents.select("doc_id", F.explode(F.sequence(F.lit(1), F.lit(5))).alias("epoch"))
+    order = {(r.doc_id, r.epoch): r.turn for r in epochs.withColumn("turn", F.xxhash64(F.lit(mixing.SEED), "epoch", "doc_id")).collect()}
+    for budget in (900, 5000, 50_000):
+        got = [(r.doc_id, r.epoch) for r in mixing.mix_to_weights(documents, weights, budget, epochs=4).collect()]
+        assert len(got) == len(set(got)) and set(got) == plain_mix(rows, order, weights, budget, 4)
+
+
 def test_mixing_odd_rows(spark):
     mixed = mixing.mix_to_weights(odd_documents(spark))
     assert mixed.columns == [*odd_documents(spark).columns, "epoch"]
@@ -109,6 +178,12 @@ def test_near_copies_without_an_id_are_linked(spark):
     assert found == sorted([(1, 1, 1), (None, 1, 1), (None, None, 1), (None, None, 1), (2, 2, 0)], key=str)
 
 
+def test_classes_without_links_are_the_same(spark, monkeypatch):
+    monkeypatch.setattr(similarity_join, "LARGE", 8)  # so that places and groups are cut into blocks
+    table = spark.createDataFrame(near_rows(), "doc_id long, text string").repartition(3)
+    assert {tuple(r) for r in similarity_join.near_copies(table, with_links=False).collect()} == {c[:2] for c in plain_classes(near_rows())}
+
+
 def test_one_of_each(spark):
     odd = odd_documents(spark)
     kept = similarity_join.one_of_each(odd)
@@ -117,6 +192,21 @@ def test_one_of_each(spark):
     assert similarity_join.one_of_each(no_documents(spark)).count() == 0
 
 
+def test_pipeline_keeps_columns_that_stages_use_themselves(spark, sf001):
+    pipeline = import_module("corpus_pipeline")
+    documents = read_table(spark, sf001, "documents").where("doc_id < 300").selectExpr("*", "doc_id AS score", "-doc_id AS predicted", "doc_id + 1 AS epoch", "doc_id + 2 AS secrets")
+    odd = odd_documents(spark)
+    for left in (documents, odd, no_documents(spark)):
+        columns = left.columns
+        for _, stage in pipeline.STAGES[:-1]:
+            left = pipeline.materialize(stage(spark, left, sf001), "stage")
+            assert left.columns == columns
+        if "epoch" in columns:
+            assert left.count() > 0
+            assert left.where("score <> doc_id OR predicted <> -doc_id OR epoch <> doc_id + 1 OR secrets <> doc_id + 2").count() == 0
+        pipeline.STAGES[-1][1](spark, left, sf001).count()
+
+
 def test_pipeline_stages(spark, sf001):
     pipeline = import_module("corpus_pipeline")
     documents = read_table(spark, sf001, "documents")
