@@ -92,16 +92,17 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 
 
 @contextmanager
-def intermediates(spark: SparkSession) -> Iterator[None]:
+def intermediates(spark: SparkSession) -> Iterator[list[str]]:
     """Remove the tables that :func:`materialize` writes inside the block once it ends.
 
     For jobs that store their results elsewhere: whatever is to be read later must not
-    depend on these tables.
+    depend on these tables. The block gets the list of their folders, the newest last; one
+    taken from it stays.
     """
     made: list[str] = []
     outer = _made.set(made)
     try:
-        yield
+        yield made
     finally:
         _made.reset(outer)
         for path in made:
