@@ -190,3 +190,70 @@ def host_price_trend(accepted: DataFrame, changes: DataFrame) -> DataFrame:
         .withColumn("months", months)
         .select("host_id", F.explode(lasting).alias("month"), F.col("n").alias("n_listings"), F.when(F.col("priced") > 0, F.col("total") / F.col("priced")).alias("average_price"))
     )
+
+
+def price_move_breakdown(accepted: DataFrame, changes: DataFrame) -> DataFrame:
+    """Why the mean price of each group moved in each UTC month of the feed.
+
+    Compares the listings at a month's beginning with those at its end: n_stayed, n_left
+    and n_joined, the mean price of all at either end, and that of those that stayed.
+    Only listings with all labels and a price count at an end.
+
+    Months are numbered. Each period of :func:`listing_history` covers the month beginnings
+    from ``first`` to ``last``. In the months between it adds the same to every sum, so it
+    is entered once where that begins and once where it ends, and sums over months do the rest.
+    """
+    def number(day):
+        return F.year(day) * 12 + F.month(day) - 1
+
+    months = changes.select(number(utc_date(changes, "changed_at")).alias("m")).agg(F.sort_array(F.collect_set("m"))).scalar()
+    history = listing_history(accepted, changes)
+    began, ended = utc_date(history, "valid_from"), utc_date(history, "valid_to")
+    lowest, highest = F.array_min("months"), F.array_max("months") + 1
+    covered = (
+        history.where("neighbourhood_group IS NOT NULL AND neighbourhood IS NOT NULL AND room_type IS NOT NULL AND price IS NOT NULL")
+        .withColumn("months", months)
+        .select(
+            "id", "neighbourhood_group", F.col("price").cast("bigint").alias("price"), lowest.alias("lowest"), highest.alias("highest"),
+            F.greatest(F.coalesce(number(began) + 1, lowest), lowest).alias("first"), F.least(F.coalesce(number(ended), highest), highest).alias("last"),
+        )
+        .where("first <= last")
+    )
+    by_time = Window.partitionBy("id").orderBy("first")
+    beside = covered.withColumns({"next": F.lead("first").over(by_time), "next_price": F.lead("price").over(by_time), "before": F.lag("last").over(by_time)})
+    measures = ["n_stayed", "n_left", "n_joined", "stayed_opening", "stayed_closing", "left_opening", "joined_closing"]
+
+    def entry(when, month, until, **adds):
+        """Add to the measures from one month up to another."""
+        def at(m, sign):
+            values = [(F.coalesce(adds.get(c, F.lit(0)), F.lit(0)) * sign).cast("bigint").alias(c) for c in measures]
+            return F.when(when, F.struct(m.cast("int").alias("m"), *values))
+
+        return [at(month, 1), at(until, -1)]
+
+    first, last, price, one = F.col("first"), F.col("last"), F.col("price"), F.lit(1)
+    goes_on = F.coalesce(F.col("next") == last + 1, F.lit(False))
+    came = ~F.coalesce(F.col("before") == first - 1, F.lit(False))
+    entries = F.array_compact(F.array(
+        *entry(last > first, first, last, n_stayed=one, stayed_opening=price, stayed_closing=price),
+        *entry((last < F.col("highest")) & goes_on, last, last + 1, n_stayed=one, stayed_opening=price, stayed_closing=F.col("next_price")),
+        *entry((last < F.col("highest")) & ~goes_on, last, last + 1, n_left=one, left_opening=price),
+        *entry((first > F.col("lowest")) & came, first - 1, first, n_joined=one, joined_closing=price),
+    ))
+    steps = beside.select("neighbourhood_group", F.explode(entries).alias("e")).select("neighbourhood_group", "e.*")
+    sums = steps.groupBy("neighbourhood_group", "m").agg(*[F.sum(c).alias(c) for c in measures])
+    by_month = Window.partitionBy("neighbourhood_group").orderBy("m")
+    states = sums.select("neighbourhood_group", "m", F.lead("m").over(by_month).alias("until"), *[F.sum(c).over(by_month).alias(c) for c in measures])
+    lasting = F.filter("months", lambda m: (m >= F.col("m")) & (F.col("until").isNull() | (m < F.col("until"))))
+    listed = states.where("n_stayed + n_left + n_joined > 0").withColumn("months", months).withColumn("month", F.explode(lasting))
+
+    def mean(total, n):
+        return F.expr(f"({total}) / nullif({n}, 0)")
+
+    return listed.select(
+        F.make_date(F.floor(F.col("month") / 12).cast("int"), F.col("month") % 12 + 1, F.lit(1)).alias("month"), "neighbourhood_group", "n_stayed", "n_left", "n_joined",
+        mean("stayed_opening + left_opening", "n_stayed + n_left").alias("opening_average"),
+        mean("stayed_opening", "n_stayed").alias("stayed_opening_average"),
+        mean("stayed_closing", "n_stayed").alias("stayed_closing_average"),
+        mean("stayed_closing + joined_closing", "n_stayed + n_joined").alias("closing_average"),
+    )

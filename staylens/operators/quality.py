@@ -6,10 +6,14 @@ runs distributed and returns only the (usually few) violations.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staylens.functions.columns import haversine_km
 from staylens.functions.text import fold_label
+from staylens.session import materialize
 
 
 def listing_quality_profile(listings: DataFrame) -> DataFrame:
@@ -138,3 +142,34 @@ def foreign_key_check(changes: DataFrame, listings: DataFrame) -> DataFrame:
         .select("change_id", "listing_id", "op", "changed_at")
     )
 
+
+def neighbourhood_repair(accepted: DataFrame, published: DataFrame) -> DataFrame:
+    """The published neighbourhood of every accepted listing: id, neighbourhood, neighbourhood_group, decided_by.
+
+    ``published`` has the list of neighbourhoods with their centres. Labels match whatever
+    their case, outer blanks and Unicode form; one that is missing, or that the list doesn't
+    know, rules nothing out. A single neighbourhood that fits is taken (decided by
+    ``labels``), of several the one with the nearest centre (``location``). Where none fits,
+    or several and the listing has no place, all three are null.
+    """
+    names = ["neighbourhood", "neighbourhood_group"]
+    folded = {f"_{c}": fold_label(c) for c in names}
+    ref = published.distinct().withColumns(folded)
+    # The list under each way to ask it: by both labels, by one, or by none.
+    ways = F.array(*[F.struct(*[F.when(F.lit(c in asked), F.col(f"_{c}")).alias(f"_{c}") for c in names]) for asked in (names, names[:1], names[1:], [])])
+    place = F.struct("centre_latitude", "centre_longitude", *names)
+    options = ref.select(place.alias("place"), F.explode(ways).alias("way")).select("place", "way.*").groupBy(*folded).agg(F.collect_set("place").alias("options"))
+
+    pairs = accepted.select(*names).distinct().withColumns(folded)
+    for c in names:
+        pairs = pairs.join(ref.select(F.col(f"_{c}").alias("known")).distinct(), F.col(f"_{c}") == F.col("known"), "left").withColumn(f"_{c}", F.col("known")).drop("known")
+    asked = pairs.alias("p").join(options.alias("o"), reduce(Column.__and__, [F.col(f"p._{c}").eqNullSafe(F.col(f"o._{c}")) for c in names]), "left")
+    asked = materialize(asked.select(*[F.col(f"p.{c}").alias(f"_{c}") for c in names], "options"), "neighbourhood_options")
+
+    located = accepted.join(asked, reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in names]))
+    distance = F.transform("options", lambda o: F.struct(haversine_km("latitude", "longitude", o["centre_latitude"], o["centre_longitude"]).alias("km"), *[o[c].alias(c) for c in names]))
+    has_place = F.col("latitude").isNotNull() & F.col("longitude").isNotNull() & ~((F.col("latitude") == 0) & (F.col("longitude") == 0))
+    taken = F.when(F.size("options") == 1, F.struct(*[F.get("options", F.lit(0))[c].alias(c) for c in names], F.lit("labels").alias("decided_by")))
+    nearest = F.array_min(distance)
+    taken = taken.when((F.size("options") > 1) & has_place, F.struct(*[nearest[c].alias(c) for c in names], F.lit("location").alias("decided_by")))
+    return located.select("id", taken.alias("taken")).select("id", "taken.*")

@@ -62,6 +62,12 @@ def host_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.host_price_trend(acc, tables.listing_changes(spark, data_dir))
 
 
+def price_move_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether mean prices moved because hosts repriced, or because listings left or joined, per month and group."""
+    acc = accept.accepted_listings(tables.listings(spark, data_dir))
+    return changes.price_move_breakdown(acc, tables.listing_changes(spark, data_dir))
+
+
 # Expected-answer SQL (DuckDB dialect), compared with the jobs above by the tests.
 
 
@@ -170,3 +176,28 @@ SELECT a.host_id, m.month, count(*) AS n_listings, avg(CASE WHEN l.c IS NULL THE
 FROM accepted a CROSS JOIN months m LEFT JOIN last l ON l.listing_id = a.id AND l.month = m.month
 WHERE l.c IS NULL OR l.c.op <> 'delete' GROUP BY ALL
 """
+
+PRICE_MOVE_BREAKDOWN_SQL = ACCEPTED_LISTINGS_CTE + """,
+months AS (SELECT DISTINCT CAST(date_trunc('month', changed_at) AS DATE) AS month FROM listing_changes),
+bounds AS (SELECT month AS b FROM months UNION SELECT CAST(month + INTERVAL 1 MONTH AS DATE) FROM months),
+last AS (
+  SELECT b, listing_id, arg_max({'op': op, 'room_type': room_type, 'price': price}, (changed_at, change_id)) AS c
+  FROM bounds JOIN listing_changes ON changed_at < b GROUP BY ALL
+),
+states AS (
+  SELECT bounds.b, a.id, a.neighbourhood_group, CASE WHEN c IS NULL THEN a.price ELSE c.price END AS price
+  FROM bounds CROSS JOIN accepted a LEFT JOIN last ON last.b = bounds.b AND last.listing_id = a.id
+  WHERE (c IS NULL OR c.op <> 'delete') AND a.neighbourhood_group IS NOT NULL AND a.neighbourhood IS NOT NULL
+    AND CASE WHEN c IS NULL THEN a.room_type ELSE c.room_type END IS NOT NULL
+    AND CASE WHEN c IS NULL THEN a.price ELSE c.price END IS NOT NULL
+),
+opening AS (SELECT month, s.* FROM months JOIN states s ON s.b = month),
+closing AS (SELECT month, s.* FROM months JOIN states s ON s.b = month + INTERVAL 1 MONTH)
+SELECT coalesce(o.month, e.month) AS month, coalesce(o.neighbourhood_group, e.neighbourhood_group) AS neighbourhood_group,
+       count(*) FILTER (WHERE o.id = e.id) AS n_stayed, count(*) FILTER (WHERE e.id IS NULL) AS n_left,
+       count(*) FILTER (WHERE o.id IS NULL) AS n_joined, avg(o.price) AS opening_average,
+       avg(o.price) FILTER (WHERE o.id = e.id) AS stayed_opening_average, avg(e.price) FILTER (WHERE o.id = e.id) AS stayed_closing_average,
+       avg(e.price) AS closing_average
+FROM opening o FULL OUTER JOIN closing e ON o.month = e.month AND o.id = e.id
+GROUP BY 1, 2
+"""

@@ -6,10 +6,13 @@ Each job reads the stored tables of ``data_dir`` and returns a lazy DataFrame.
 from __future__ import annotations
 
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staylens.operators import accept, geo, model, quality, reports
+from staylens.schema import LISTING_COLUMNS
 from staylens.session import materialize, output_root
 from staylens.sources import releases, tables
 
@@ -107,6 +110,21 @@ def label_canonicalise(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.label_canonicalise(_accepted(spark, data_dir), tables.neighbourhood_ref(spark, data_dir))
 
 
+def neighbourhood_repair(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The published neighbourhood of every listing, and how it was found.
+
+    Accepted listings are also stored with these labels as ``listings.parquet`` in
+    ``output_dir``, an export that all jobs can read. Where no neighbourhood was found they keep theirs.
+    """
+    accepted = _accepted_once(spark, data_dir)
+    repaired = materialize(quality.neighbourhood_repair(accepted, tables.neighbourhood_ref(spark, data_dir)), "repaired_labels")
+    root = output_dir or posixpath.join(output_root(spark), "repaired", uuid.uuid4().hex[:12])
+    found = repaired.select("id", F.col("neighbourhood").alias("_n"), F.col("neighbourhood_group").alias("_g"), "decided_by")
+    export = accepted.join(found, "id").withColumns({"neighbourhood": F.coalesce("_n", "neighbourhood"), "neighbourhood_group": F.coalesce("_g", "neighbourhood_group")})
+    export.select(*LISTING_COLUMNS).write.mode("overwrite").parquet(posixpath.join(root, "listings.parquet"))
+    return repaired
+
+
 def foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.foreign_key_check(tables.listing_changes(spark, data_dir), tables.listings(spark, data_dir))
 
@@ -339,6 +357,26 @@ SELECT * FROM (
 ) WHERE NOT (len(reported_counts) = 1 AND reported_counts[1] = n_rows)
 """
 
+# DuckDB folds case by lower(), which is the same for these labels.
+NEIGHBOURHOOD_REPAIR_SQL = ACCEPTED_LISTINGS_CTE + """,
+ref AS (SELECT DISTINCT *, lower(nfc_normalize(trim(neighbourhood))) AS n, lower(nfc_normalize(trim(neighbourhood_group))) AS g FROM neighbourhood_ref),
+labelled AS (
+  SELECT id, latitude, longitude, lower(nfc_normalize(trim(neighbourhood))) AS n, lower(nfc_normalize(trim(neighbourhood_group))) AS g FROM accepted
+),
+asked AS (SELECT id, latitude, longitude, CASE WHEN n IN (SELECT n FROM ref) THEN n END AS n, CASE WHEN g IN (SELECT g FROM ref) THEN g END AS g FROM labelled),
+options AS (
+  SELECT a.id, r.neighbourhood, r.neighbourhood_group, count(*) OVER (PARTITION BY a.id) AS n_options,
+         latitude IS NOT NULL AND longitude IS NOT NULL AND NOT (latitude = 0 AND longitude = 0) AS has_place,
+         row_number() OVER (PARTITION BY a.id ORDER BY
+           pow(sin((radians(centre_latitude) - radians(latitude)) / 2), 2)
+           + cos(radians(latitude)) * cos(radians(centre_latitude)) * pow(sin((radians(centre_longitude) - radians(longitude)) / 2), 2),
+           r.neighbourhood, r.neighbourhood_group) AS rk
+  FROM asked a JOIN ref r ON (a.n IS NULL OR a.n = r.n) AND (a.g IS NULL OR a.g = r.g)
+)
+SELECT a.id, o.neighbourhood, o.neighbourhood_group, CASE WHEN o.id IS NOT NULL THEN CASE WHEN n_options = 1 THEN 'labels' ELSE 'location' END END AS decided_by
+FROM accepted a LEFT JOIN options o ON o.id = a.id AND rk = 1 AND (n_options = 1 OR has_place)
+"""
+
 LABEL_CONFORMANCE_SQL = ACCEPTED_LISTINGS_CTE + """
 SELECT neighbourhood, neighbourhood_group, count(*) AS n_listings
 FROM accepted a

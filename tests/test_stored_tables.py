@@ -85,9 +85,11 @@ def test_filtered_lookup_equals_filter_after_acceptance(spark, sf0001):
 def test_pivot_holds_every_cell(spark, sf0001):
     cells = {(r.lat_idx, r.lon_idx): r.price for r in listing_jobs.heatmap_cells(spark, sf0001).collect()}
     matrix = listing_jobs.heatmap_pivot(spark, sf0001)
-    assert matrix.columns[1:] == [str(c) for c in sorted({lon for _, lon in cells})]
-    found = {(r.lat_idx, int(c)): r[c] for r in matrix.collect() for c in matrix.columns[1:] if r[c] is not None}
+    found = {(r.lat_idx, r.first_lon_idx + i): r[f"c{i}"] for r in matrix.collect() for i in range(geo.TILE) if r[f"c{i}"] is not None}
     assert found == cells
+    narrow = geo.heatmap_pivot(listing_jobs.heatmap_cells(spark, sf0001), 3)
+    assert narrow.columns == ["lat_idx", "first_lon_idx", "c0", "c1", "c2"]
+    assert {(r.lat_idx, r.first_lon_idx + i): r[i + 2] for r in narrow.collect() for i in range(3) if r[i + 2] is not None} == cells
 
 
 @pytest.mark.parametrize("values", [[], [None], [3.0], [1.0, 2.0], [5.0] * 7 + [1.0, None, 9.0]])
@@ -300,3 +302,13 @@ def test_intermediates_go_when_a_job_ends(spark, sf0001):
     pipeline.etl_run(spark, sf0001, _folder())
     pipeline.model_refresh(spark, sf0001, _folder())
     assert set(os.listdir(made)) <= before
+
+
+def test_repaired_export_builds_a_model_of_published_neighbourhoods(spark, sf0001):
+    out = _folder()
+    repaired = listing_jobs.neighbourhood_repair(spark, sf0001, out)
+    counts = {r.table_name: r.n_rows for r in pipeline.model_build(spark, out, _folder()).collect()}
+    before = {r.table_name: r.n_rows for r in pipeline.model_build(spark, sf0001, _folder()).collect()}
+    assert counts["dim_neighbourhood"] < before["dim_neighbourhood"]
+    assert counts["fact_listing"] >= before["fact_listing"]
+    assert repaired.count() == spark.read.parquet(os.path.join(out, "listings.parquet")).count()
