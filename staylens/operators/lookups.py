@@ -12,6 +12,8 @@ answered in one job instead of one query per request:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -84,27 +86,28 @@ def _cell(x, size: float):
     return F.floor(F.greatest(F.least(x, F.lit(_MAX_ABS_COORD)), F.lit(-_MAX_ABS_COORD)) / F.lit(size)).cast("bigint")
 
 
-def near_boxes(points: DataFrame, boxes: DataFrame, level: int, width: float) -> DataFrame:
+def near_boxes(points: DataFrame, boxes: DataFrame, level: int, width: float, keys: Sequence[str] = ()) -> DataFrame:
     """Points in the tiles that some box touches, with their ``section``.
 
     A tile is 2**level strips high and one section of ``width`` degrees wide. Points have a
     strip ``y`` and a longitude ``plon``; boxes reach over the strips ``y0`` to ``y1`` and
-    from ``lon_lo`` to ``lon_hi``.
+    from ``lon_lo`` to ``lon_hi``. A box only touches points that agree with it in ``keys``.
     """
     strips = F.sequence(F.shiftright("y0", level), F.shiftright("y1", level))
     sections = F.sequence(_cell(F.col("lon_lo"), width), _cell(F.col("lon_hi"), width))
-    tiles = boxes.select(F.explode(strips).alias("tile"), sections.alias("sections")).select("tile", F.explode("sections").alias("section"))
+    tiles = boxes.select(*keys, F.explode(strips).alias("tile"), sections.alias("sections")).select(*keys, "tile", F.explode("sections").alias("section"))
     tiles = materialize(tiles.distinct(), "asked_tiles")
     placed = points.withColumns({"tile": F.shiftright("y", level), "section": _cell(F.col("plon"), width)})
-    return placed.join(tiles, ["tile", "section"], "left_semi")
+    return placed.join(tiles, [*keys, "tile", "section"], "left_semi")
 
 
-def box_sums(points: DataFrame, located: DataFrame, half_width: float = 0.01, strips_per_half_width: int = 128, value_cols: tuple[str, str] = ("sum_price", "n_priced")) -> DataFrame:
+def box_sums(points: DataFrame, located: DataFrame, half_width: float = 0.01, strips_per_half_width: int = 128, value_cols: tuple[str, str] = ("sum_price", "n_priced"), keys: Sequence[str] = ()) -> DataFrame:
     """For each distinct query point, sum ``value_cols`` of ``located`` points inside its box.
 
     ``points`` has (latitude, longitude); ``located`` has (latitude, longitude)
     and the two value columns. Returns qlat, qlon and the two sums (0 for an
-    empty box).
+    empty box). With ``keys``, columns that both tables have and that are never null,
+    a box holds only points that agree with it in them; they are returned as well.
 
     Latitude is cut into strips of ``half_width / strips_per_half_width``
     degrees. Strip assignment is monotone in the coordinate, so every strip
@@ -120,7 +123,8 @@ def box_sums(points: DataFrame, located: DataFrame, half_width: float = 0.01, st
     """
     g = half_width / strips_per_half_width
     s_col, n_col = value_cols
-    q = points.select(F.col("latitude").alias("qlat"), F.col("longitude").alias("qlon")).distinct()
+    q = points.select(*keys, F.col("latitude").alias("qlat"), F.col("longitude").alias("qlon")).distinct()
+    box = [*keys, "qlat", "qlon"]
     lat_lo, lat_hi = box_bounds("qlat", half_width)
     lon_lo, lon_hi = box_bounds("qlon", half_width)
     probe = (
@@ -130,7 +134,7 @@ def box_sums(points: DataFrame, located: DataFrame, half_width: float = 0.01, st
         .where(F.col("y0").isNotNull() & F.col("y1").isNotNull() & F.col("x0").isNotNull() & F.col("x1").isNotNull())
     )
     pts = located.select(
-        F.col("latitude").alias("plat"), F.col("longitude").alias("plon"), F.col(s_col).cast("double").alias("_s"), F.col(n_col).cast("bigint").alias("_n")
+        *keys, F.col("latitude").alias("plat"), F.col("longitude").alias("plon"), F.col(s_col).cast("double").alias("_s"), F.col(n_col).cast("bigint").alias("_n")
     ).withColumn("y", _cell(F.col("plat"), g)).withColumn("x", _cell(F.col("plon"), half_width / 2)).where(F.col("y").isNotNull() & F.col("x").isNotNull())
 
     # Whole strips, grouped into dyadic blocks of 2**level strips: the strip
@@ -139,7 +143,7 @@ def box_sums(points: DataFrame, located: DataFrame, half_width: float = 0.01, st
     # longitude are read at lon_lo (before ties) and lon_hi (after ties).
     levels = (2 * strips_per_half_width).bit_length() - 1
     blocks = probe.where(F.col("y1") - F.col("y0") >= 2).select(
-        "qlat", "qlon", "lon_lo", "lon_hi", (F.col("y0") + 1).alias("_l0"), F.col("y1").alias("_r0")
+        *box, "lon_lo", "lon_hi", (F.col("y0") + 1).alias("_l0"), F.col("y1").alias("_r0")
     )
     taken = []
     for level in range(levels - 1):
@@ -155,8 +159,8 @@ def box_sums(points: DataFrame, located: DataFrame, half_width: float = 0.01, st
     top, left, right = levels - 1, F.col(f"_l{levels - 1}"), F.col(f"_r{levels - 1}")
     rest = F.when(left < right, F.transform(F.sequence(left, right - 1), lambda j: F.struct(F.lit(top).alias("level"), j.alias("j"))))
     all_taken = F.concat(F.array_compact(F.array(*taken)), F.coalesce(rest, F.array().cast("array<struct<level:int,j:bigint>>")))
-    inner = blocks.select("qlat", "qlon", "lon_lo", "lon_hi", F.explode(all_taken).alias("b")).select(
-        "qlat", "qlon", "lon_lo", "lon_hi", "b.level", "b.j"
+    inner = blocks.select(*box, "lon_lo", "lon_hi", F.explode(all_taken).alias("b")).select(
+        *box, "lon_lo", "lon_hi", "b.level", "b.j"
     )
     # Running sums start anew in each section of longitude, so that no window grows
     # with the mapped area. A box that ends in a later section than it starts in also
@@ -169,34 +173,34 @@ def box_sums(points: DataFrame, located: DataFrame, half_width: float = 0.01, st
 
     whole = F.when(first < last, F.transform(F.sequence(first, last - 1), lambda section: end(section, F.lit(float("inf")), 2, 1.0)))
     ends = F.array(end(first, F.col("lon_lo"), 0, -1.0), end(last, F.col("lon_hi"), 2, 1.0))
-    lookups = inner.select("qlat", "qlon", "level", "j", F.explode(F.when(first < last, F.concat(ends, whole)).otherwise(ends)).alias("e")).select(
-        "level", "j", "e.section", "e.lon", "e.tb", "e.sign", "qlat", "qlon", F.lit(0.0).alias("_s"), F.lit(0).cast("bigint").alias("_n")
+    lookups = inner.select(*box, "level", "j", F.explode(F.when(first < last, F.concat(ends, whole)).otherwise(ends)).alias("e")).select(
+        "level", "j", "e.section", "e.lon", "e.tb", "e.sign", *box, F.lit(0.0).alias("_s"), F.lit(0).cast("bigint").alias("_n")
     )
-    data = near_boxes(pts, probe, top, width).select(
-        F.explode(F.sequence(F.lit(0), F.lit(levels - 1))).alias("level"), "y", "section", "plon", "_s", "_n"
+    data = near_boxes(pts, probe, top, width, keys).select(
+        *keys, F.explode(F.sequence(F.lit(0), F.lit(levels - 1))).alias("level"), "y", "section", "plon", "_s", "_n"
     ).select(
-        "level", F.expr("shiftright(y, level)").alias("j"), "section", F.col("plon").alias("lon"), F.lit(1).alias("tb"),
+        *keys, "level", F.expr("shiftright(y, level)").alias("j"), "section", F.col("plon").alias("lon"), F.lit(1).alias("tb"),
         F.lit(None).cast("double").alias("sign"), F.lit(None).cast("double").alias("qlat"), F.lit(None).cast("double").alias("qlon"), "_s", "_n",
     )
-    w = Window.partitionBy("level", "j", "section").orderBy("lon", "tb").rowsBetween(Window.unboundedPreceding, 0)
+    w = Window.partitionBy(*keys, "level", "j", "section").orderBy("lon", "tb").rowsBetween(Window.unboundedPreceding, 0)
     swept = data.unionByName(lookups).select(
-        "sign", "qlat", "qlon", F.sum("_s").over(w).alias("cs"), F.sum("_n").over(w).alias("cn")
+        "sign", *box, F.sum("_s").over(w).alias("cs"), F.sum("_n").over(w).alias("cn")
     )
     from_strips = swept.where(F.col("sign").isNotNull()).select(
-        "qlat", "qlon", (F.col("sign") * F.col("cs")).alias("_s"), (F.col("sign").cast("bigint") * F.col("cn")).alias("_n")
+        *box, (F.col("sign") * F.col("cs")).alias("_s"), (F.col("sign").cast("bigint") * F.col("cn")).alias("_n")
     )
 
     # Edge strips: point checks through cells of the strip height, a quarter of the box long.
     edge = (
         probe.select("*", F.explode(F.array_distinct(F.array("y0", "y1"))).alias("y"))
         .select("*", F.explode(F.sequence("x0", "x1")).alias("x"))
-        .join(pts, ["y", "x"])
+        .join(pts, [*keys, "y", "x"])
         .where(F.col("plat").between(F.col("lat_lo"), F.col("lat_hi")) & F.col("plon").between(F.col("lon_lo"), F.col("lon_hi")))
-        .select("qlat", "qlon", "_s", "_n")
+        .select(*box, "_s", "_n")
     )
-    sums = from_strips.unionByName(edge).groupBy("qlat", "qlon").agg(F.sum("_s").alias(s_col), F.sum("_n").alias(n_col))
-    return q.join(sums, ["qlat", "qlon"], "left").select(
-        "qlat", "qlon", F.coalesce(s_col, F.lit(0.0)).alias(s_col), F.coalesce(n_col, F.lit(0)).cast("bigint").alias(n_col)
+    sums = from_strips.unionByName(edge).groupBy(*box).agg(F.sum("_s").alias(s_col), F.sum("_n").alias(n_col))
+    return q.join(sums, box, "left").select(
+        *box, F.coalesce(s_col, F.lit(0.0)).alias(s_col), F.coalesce(n_col, F.lit(0)).cast("bigint").alias(n_col)
     )
 
 
