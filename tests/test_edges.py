@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import os
 
 from pyspark.sql import functions as F
 
-from staylens.operators import accept, changes, lookups, ml
+from staylens.operators import accept, changes, geo, lookups, ml
 from staylens.session import checkpoint_root
 from staylens.sources import tables
 from staylens.streaming import jobs
@@ -44,3 +45,24 @@ def test_as_of_is_utc_in_any_session(spark, sf0001):
         assert sorted(map(str, changes.listings_as_of(accepted, feed, dt.datetime(2026, 7, 1)).collect())) == want
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_nearest_listings_in_a_crowded_place(spark):
+    """Smaller cubes find the same listings; here 900 share a street and a few lie far off."""
+    street = spark.range(900).selectExpr("id", "41.4D + (id % 30) * 1e-6D AS latitude", "2.1D + floor(id / 30) * 1.3e-6D AS longitude")
+    far = spark.createDataFrame([(1000, 41.4, 2.2), (1001, -41.4, -177.9), (1002, 0.0, 0.0)], "id long, latitude double, longitude double")
+    fact = street.unionByName(far)
+    points = spark.createDataFrame([(1, 41.400011, 2.10002), (2, 41.4, 2.1001), (3, 41.4, 2.19), (4, -41.0, 178.0)], "request_id long, latitude double, longitude double")
+    wanted = points.collect()
+    places = fact.collect()
+
+    def km(a, b):
+        lat1, lon1, lat2, lon2 = map(math.radians, (a.latitude, a.longitude, b.latitude, b.longitude))
+        h = math.sin((lat2 - lat1) / 2) ** 2 + math.cos(lat1) * math.cos(lat2) * math.sin((lon2 - lon1) / 2) ** 2
+        return 2 * 6371.0088 * math.asin(math.sqrt(h))
+
+    got = {(r.request_id, r["rank"]): r.distance_km for r in geo.nearest_listings(fact, points, crowded=10).collect()}
+    assert len(got) == 5 * len(wanted)
+    for q in wanted:
+        for rank, distance in enumerate(sorted(km(q, p) for p in places)[:5], 1):
+            assert math.isclose(got[q.request_id, rank], distance, rel_tol=1e-6, abs_tol=1e-8), (q, rank)
