@@ -99,12 +99,19 @@ def test_exact_quantiles_equal_the_built_in(spark, values):
     assert tuple(geo.exact_quantiles(df, "price", {"a": 0.025, "b": 0.6}).first()) == pytest.approx(tuple(want))
 
 
-def test_cluster_needs_a_shared_checkpoint_folder():
+def _cluster():
     settings = {"spark.sql.warehouse.dir": "file:/data/warehouse"}
     context = SimpleNamespace(master="spark://host:7077", getCheckpointDir=lambda: None)
-    cluster = SimpleNamespace(conf=SimpleNamespace(get=lambda key, default=None: settings.get(key, default)), sparkContext=context)
+    return SimpleNamespace(conf=SimpleNamespace(get=lambda key, default=None: settings.get(key, default)), sparkContext=context)
+
+
+def test_cluster_needs_a_shared_checkpoint_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        session.checkpoint_root(cluster)
+        session.checkpoint_root(_cluster())
+
+
+def test_cluster_stores_outputs_in_a_warehouse_on_a_shared_mount():
+    assert session.output_root(_cluster()) == "file:/data/warehouse/staylens"
 
 
 def test_golden_rows_keep_their_labels(spark):
