@@ -13,7 +13,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from staylens import session
-from staylens.operators import geo, lookups, model
+from staylens.operators import accept, geo, lookups, model
 from staylens.plans import change_jobs, listing_jobs, lookup_jobs, pipeline
 from staylens.sources import archives, releases, tables
 from tests.conftest import assert_same_rows
@@ -63,6 +63,13 @@ def test_acceptance_stores_what_it_rejects(spark, sf0001):
     assert_same_rows(_rows(stored), _rows(listing_jobs.listing_quarantine(spark, sf0001)))
 
 
+def test_acceptance_shuffles_listings_once_and_sorts_them(spark, sf0001, capsys):
+    """A hash table of all rows that a task reads would grow with the files' row groups."""
+    accept.accepted_listings(tables.listings(spark, sf0001)).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan
+
+
 def test_fact_does_not_shuffle_listings_by_label(spark, sf0001):
     accepted = session.materialize(listing_jobs.listing_accept(spark, sf0001, _folder()), "accepted_listings")
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
