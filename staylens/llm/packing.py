@@ -26,13 +26,21 @@ from staylens.session import materialize
 from staylens.sources.tables import read_table
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(tokenizer_file: str):
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(tokenizer_file)
+
+
 class Encoder:
-    """Token ids of whole blocks. The library encodes each distinct pre-token; a table of fixed size remembers them."""
+    """Token ids of whole blocks. The library encodes each distinct pre-token; a table of fixed size remembers them.
 
-    def __init__(self, tokenizer_file: str, slots: int = 1 << 21, store: int = 1 << 23):
-        from tokenizers import Tokenizer
+    A task makes its own, so that the table's memory is free for other work once the task ends.
+    """
 
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+    def __init__(self, tokenizer_file: str, slots: int = 1 << 20, store: int = 1 << 22):
+        self.tokenizer = _tokenizer(tokenizer_file)
         self.special = [s.encode() for s in special_strings(tokenizer_file)]
         self.keys = np.zeros(slots, dtype=np.uint64)
         self.starts = np.zeros(slots, dtype=np.int64)
@@ -78,11 +86,6 @@ class Encoder:
         return out, np.bincount(rows, weights=lengths, minlength=block.size).astype(np.int64) + 1
 
 
-@lru_cache(maxsize=1)
-def _encoder(tokenizer_file: str) -> Encoder:
-    return Encoder(tokenizer_file)
-
-
 def cut(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Cut texts of the given lengths into pieces: the text each is of, its number, start and length.
 
@@ -105,7 +108,7 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = 2048
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard = _encoder(tokenizer_file), TaskContext.get().partitionId()
+        encoder, shard = Encoder(tokenizer_file), TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, dtype=np.int64)
         for batch in batches:
             keys = batch.column(0)

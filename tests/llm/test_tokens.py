@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import gc
 import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from staylens.llm.packing import best_fit, cut, pack, token_pieces
@@ -64,6 +66,18 @@ def test_packing_gives_back_every_id(spark, tokenizer_file, encode):
     assert rows.sequence_id.nunique() <= 1.03 * rows.length.sum() / capacity + 1
 
 
+def test_workers_keep_no_tables_after_their_task(spark, tokenizer_file):
+    table = spark.createDataFrame([(1, "some words")], "doc_id long, text string").coalesce(1)
+    assert token_pieces(table, tokenizer_file).count() == 1
+
+    def held(batches):
+        gc.collect()
+        tables = sum(type(o).__name__ == "Encoder" for o in gc.get_objects())
+        yield from (pa.RecordBatch.from_pydict({"tables": [tables]}) for _ in batches)
+
+    assert spark.range(0, 64, 1, 64).mapInArrow(held, "tables long").where("tables > 0").count() == 0
+
+
 def test_best_fit_equals_placing_single_pieces():
     rng = random.Random(1)
     for _ in range(50):
