@@ -1,28 +1,30 @@
 """The four reports, kept up to date while listing changes stream in.
 
-Reports are put together from small summaries of every neighbourhood: sums of prices, and
-the few listings that can lead a list. A batch of changes makes those of the neighbourhoods
-that it touches anew, from the export and all changes so far. Nothing is counted up or down,
-so changes may come late, repeatedly or in any order, and a batch may run again.
+Each batch of changes is stored, and the reports are made anew from the export and the last
+change of every listing so far. Nothing is counted up or down, so changes may come late,
+repeatedly or in any order, and a batch may run again.
+
+The export is stored in buckets by listing id. Changes go to the buckets of their listings,
+so the export itself is never shuffled or stored again, however many batches come.
 """
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from staylens.operators import changes as change_ops
 from staylens.operators import reports
+from staylens.schema import LABEL_COLUMNS
 from staylens.session import intermediates, materialize
 from staylens.sources import releases
+from staylens.sources.tables import stored
 from staylens.streaming.jobs import AVAILABLE_NOW
 from staylens.streaming.sinks import write_epoch
 
-BEFORE_ALL = -1  # the epoch of summaries made from the export alone
-
 
 def start_from(accepted: DataFrame, root: str) -> None:
     """Begin under ``root`` with the reports of the export's accepted listings.
@@ -30,31 +32,41 @@ def start_from(accepted: DataFrame, root: str) -> None:
     Listings without group or neighbourhood are in no report, and no change gives them one.
     """
     spark = accepted.sparkSession
-    placed = accepted.dropna(subset=reports.REPORTED)
-    placed = placed.repartitionByRange(*reports.REPORTED, "id").sortWithinPartitions(*reports.REPORTED)
-    placed.write.mode("overwrite").parquet(posixpath.join(root, "export"))
-    export = spark.read.parquet(posixpath.join(root, "export"))
-    _summarise(export, export.select(*reports.REPORTED).distinct(), root, BEFORE_ALL)
-    _publish(spark, root)
+    # As many buckets as a shuffle has partitions: accepted rows lie in those already.
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = accepted.dropna(subset=reports.REPORTED).write.bucketBy(buckets, "id").sortBy("id")
+    writer.mode("overwrite").format("parquet").option("path", posixpath.join(root, "export")).saveAsTable(_table_name(root))
+    with intermediates(spark):
+        _publish(spark, root)
+
+
+def _table_name(root: str) -> str:
+    return "live_export_" + hashlib.sha256(root.encode()).hexdigest()[:16]
+
+
+def _export(spark: SparkSession, root: str) -> DataFrame:
+    """The export; its buckets are known where the catalog still has the table, else it is shuffled."""
+    if spark.catalog.tableExists(_table_name(root)):
+        return spark.table(_table_name(root))
+    return spark.read.parquet(posixpath.join(root, "export"))
 
 
-def _summarise(current: DataFrame, areas: DataFrame, root: str, epoch_id: int) -> None:
-    """Store the summaries of ``areas``, those without listings included."""
-    fact = materialize(current.where(F.col("room_type").isNotNull()), "live_listings")
-    listed = areas.join(reports.price_sums(fact), reports.REPORTED, "left")
-    write_epoch(listed, posixpath.join(root, "sums"), epoch_id)
-    write_epoch(reports.leading_listings(fact), posixpath.join(root, "leading"), epoch_id)
+def current_fact(spark: SparkSession, root: str) -> DataFrame:
+    """The listings that count in reports after all changes so far."""
+    export, changes = _export(spark, root), stored(spark, posixpath.join(root, "changes"))
+    return (export if changes is None else change_ops.current_listings(export, changes)).dropna(subset=LABEL_COLUMNS)
 
 
 def _publish(spark: SparkSession, root: str) -> None:
-    latest = Window.partitionBy(*reports.REPORTED).orderBy(F.desc("epoch"))
-    sums = spark.read.parquet(posixpath.join(root, "sums")).withColumn("turn", F.row_number().over(latest)).where("turn = 1").drop("turn")
-    sums = materialize(sums, "live_sums")
-    leading = spark.read.parquet(posixpath.join(root, "leading")).join(sums.select(*reports.REPORTED, "epoch"), [*reports.REPORTED, "epoch"], "left_semi")
-    listed = sums.where("n_prices IS NOT NULL")  # other areas have no listing now
+    fact = current_fact(spark, root)
+    sums = materialize(reports.price_sums(fact), "live_sums")
+    # Names can be long, so they are only fetched for the few listings that lead a list.
+    ranked = fact.select("id", *LABEL_COLUMNS, "price", "number_of_reviews", "reviews_per_month")
+    leading = materialize(reports.leading_listings(ranked), "live_leading")
+    leading = materialize(_export(spark, root).select("id", "name").join(leading, "id"), "live_leading_named")
     named = {
-        "avg_price": reports.averages_of_sums(listed, "neighbourhood"),
-        "avg_price_group": reports.averages_of_sums(listed, "neighbourhood_group"),
+        "avg_price": reports.averages_of_sums(sums, "neighbourhood"),
+        "avg_price_group": reports.averages_of_sums(sums, "neighbourhood_group"),
         "top_listings": reports.top_listings(leading),
         "pop_listings": reports.top_popular_listings(leading),
     }
@@ -65,17 +77,9 @@ def follow_changes(stream: DataFrame, root: str, checkpoint: str, trigger: dict
     """Take in listing changes and publish the reports anew after each batch."""
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        with intermediates(spark):
-            changed = posixpath.join(root, "changes")
-            write_epoch(change_ops.last_changes(batch), changed, epoch_id)
-            export, every = spark.read.parquet(posixpath.join(root, "export")), spark.read.parquet(changed)
-            ids = every.where(F.col("epoch") == epoch_id).select(F.col("listing_id").alias("id"))
-            areas = materialize(export.join(ids, "id", "left_semi").select(*reports.REPORTED).distinct(), "changed_areas")
-            touched = materialize(export.join(areas, reports.REPORTED, "left_semi"), "touched_listings")
-            last = change_ops.last_changes(every.join(touched.select(F.col("id").alias("listing_id")), "listing_id", "left_semi"))
-            _summarise(change_ops.apply_last_changes(touched, last), areas, root, epoch_id)
-            _publish(spark, root)
+        with intermediates(batch.sparkSession):
+            write_epoch(change_ops.last_changes(batch), posixpath.join(root, "changes"), epoch_id)
+            _publish(batch.sparkSession, root)
 
     return stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start()
 
