@@ -66,3 +66,12 @@ def test_nearest_listings_in_a_crowded_place(spark):
     for q in wanted:
         for rank, distance in enumerate(sorted(km(q, p) for p in places)[:5], 1):
             assert math.isclose(got[q.request_id, rank], distance, rel_tol=1e-6, abs_tol=1e-8), (q, rank)
+
+
+def test_nearest_listings_compares_few_listings_in_a_busy_city(spark):
+    """Queries and listings that lie ever denser share ever smaller cubes, whatever the side to begin with."""
+    city = spark.range(20_000).selectExpr("id", "41.4D + (id % 200) * 1e-5D AS llat", "2.1D + floor(id / 200) * 1e-5D AS llon")
+    asked = spark.range(5_000).selectExpr("id AS request_id", "41.4D + (id % 100) * 2e-5D AS qlat", "2.1D + floor(id / 100) * 2e-5D AS qlon")
+    size, cubes = geo._finest_cubes(city, asked, 1e-3, 500)
+    assert size > 1e-9
+    assert cubes.agg(F.sum("n"), F.sum("points"), F.max("points") <= 500).first()[:] == (20_000, 25_000, True)
